@@ -138,29 +138,37 @@ def national_row_filter_report(fetched: DataFrame) -> DataFrame:
     )
 
 
+def received_counts(fetched: DataFrame) -> DataFrame:
+    """Staged rows per requested pair and attempt."""
+    return fetched.groupBy(
+        F.col("req_indicator_id").alias("indicator_id"),
+        F.col("req_area_id").alias("area_id"),
+        "attempt",
+    ).agg(F.count(F.lit(1)).alias("n"))
+
+
 def fetch_outcomes(attempts: DataFrame, fetched: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Each requested pair's attempts, whether and when one succeeded, and rows delivered.
 
     A pair with more than ``max_attempts`` attempts fails the job; a failed
     pair never does.
     """
+    return outcomes_from_counts(attempts, received_counts(fetched), max_attempts)
+
+
+def outcomes_from_counts(attempts: DataFrame, received: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """``fetch_outcomes`` from attempt rows and staged row counts per (pair, attempt)."""
     per_pair = attempts.groupBy(*PAIR).agg(
         F.count(F.lit(1)).alias("_n"),
         F.max("succeeded").alias("succeeded"),
         F.min(F.when(F.col("succeeded"), F.struct("attempt", "rows_returned"))).alias("_ok"),
     )
-    received = fetched.groupBy(
-        F.col("req_indicator_id").alias("indicator_id"),
-        F.col("req_area_id").alias("area_id"),
-        F.col("attempt").alias("_ok_attempt"),
-    ).agg(F.count(F.lit(1)).alias("_received"))
+    got = received.select(*PAIR, F.col("attempt").alias("_ok_attempt"), F.col("n").alias("_received"))
     too_many = F.raise_error(
         F.concat(F.lit(f"more than {max_attempts} download attempts for pair "),
                  F.col("indicator_id").cast("string"), F.lit("/"), F.col("area_id").cast("string"))
     )
-    joined = per_pair.withColumn("_ok_attempt", F.col("_ok.attempt")).join(
-        received, [*PAIR, "_ok_attempt"], "left"
-    )
+    joined = per_pair.withColumn("_ok_attempt", F.col("_ok.attempt")).join(got, [*PAIR, "_ok_attempt"], "left")
     rows_received = F.when(F.col("_ok").isNotNull(), F.coalesce(F.col("_received"), F.lit(0)))
     rows_reported = F.col("_ok.rows_returned")
     return joined.select(
