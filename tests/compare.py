@@ -9,7 +9,10 @@ from collections import Counter
 
 import duckdb
 
-from conftest import TABLE_NAMES
+TABLE_NAMES = [
+    "area_types", "indicator_catalogue", "area_availability", "indicator_data",
+    "ingestion_errors", "fetch_attempts", "fetched_rows",
+]
 
 
 def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:

@@ -9,12 +9,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-TABLE_NAMES = [
-    "area_types", "indicator_catalogue", "area_availability", "indicator_data",
-    "ingestion_errors", "fetch_attempts", "fetched_rows",
-]
-
-
 def data_dir(scale: str) -> str:
     """Folder of the test tables at ``scale`` (sf0.001, sf0.01, sf0.1 or odd)."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
