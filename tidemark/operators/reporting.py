@@ -53,8 +53,10 @@ def england_comparison(current: DataFrame, national_code: str = NATIONAL_AREA_CO
 def indicator_trend_series(current: DataFrame) -> DataFrame:
     """Per-place series of current values with the change from the previous period."""
     series = ["indicator_id", "area_id", "area_code", *BREAKDOWN]
+    # One shuffle by series serves both the per-period aggregate and the window.
     points = (
         current.where(F.col("area_code").isNotNull() & F.col("time_period_sortable").isNotNull())
+        .repartition(*series)
         .groupBy(*series, "time_period_sortable")
         .agg(
             F.min("time_period").alias("time_period"),
@@ -74,10 +76,12 @@ def indicator_trend_series(current: DataFrame) -> DataFrame:
 def area_rankings(current: DataFrame, national_code: str = NATIONAL_AREA_CODE) -> DataFrame:
     """Places ranked by current value within indicator, area type, breakdown and period."""
     group = ["indicator_id", "area_id", *BREAKDOWN, "time_period"]
+    # One shuffle by group serves both the per-place aggregate and the ranking window.
     places = (
         current.where(
             F.col("value").isNotNull() & F.col("area_code").isNotNull() & (F.col("area_code") != national_code)
         )
+        .repartition(*group)
         .groupBy(*group, "area_code")
         .agg(F.max("value").alias("value"))
     )

@@ -102,23 +102,35 @@ def plan_run(
 ) -> DataFrame:
     """The run's work list with each pair's outcome, staged under the run.
 
-    Staging happens once per run: a second call returns the staged plan, so a
-    resumed run loads exactly the pairs planned before it stopped.
+    The work list, the prepared rows of its pairs and the outcomes are each
+    written once under the run's staging folder before anything else is
+    written; a second call returns the staged plan, so a resumed run loads
+    exactly what was planned before it stopped.
     """
     token = run_token(run_ts)
     path = store.staged(token, "outcomes")
     if store.exists(f"{path}/_SUCCESS"):
         return store.spark.read.parquet(path)
 
+    spark = store.spark
     manifest = history.materialize(history.load_manifest(store.facts()))
     work = planning.target_pairs(catalogue_feed, areas, availability, manifest, store.errors())
     if limit:
         work = planning.limit_whole_indicators(work, limit)
+    work.write.mode("overwrite").parquet(store.staged(token, "work_list"))
+    work = spark.read.parquet(store.staged(token, "work_list"))
+
+    requested = work.select(F.col("indicator_id").alias("req_indicator_id"), F.col("area_id").alias("req_area_id"))
+    wanted = fetched.join(requested, ["req_indicator_id", "req_area_id"], "left_semi")
+    loading.prepare_batch(wanted, catalogue_feed, run_ts).write.mode("overwrite").parquet(
+        store.staged(token, "prepared")
+    )
+    prepared = spark.read.parquet(store.staged(token, "prepared"))
+
     tried = attempts.groupBy(*PAIR).agg(
         F.count(F.lit(1)).alias("attempts"), F.max("succeeded").alias("_ok")
     )
     known = catalogue_feed.select("indicator_id").distinct().withColumn("_known", F.lit(True))
-    prepared = loading.prepare_batch(fetched, catalogue_feed, run_ts)
     counts = loading.prepared_pair_counts(prepared).withColumnRenamed("n_rows", "_prepared")
     joined = (
         work.select(*PAIR)
@@ -139,7 +151,7 @@ def plan_run(
         F.when(status == "loaded", F.col("_prepared")).otherwise(F.lit(0)).cast("long").alias("n_rows"),
     )
     outcomes.write.mode("overwrite").parquet(path)
-    return store.spark.read.parquet(path)
+    return spark.read.parquet(path)
 
 
 def incremental_refresh(
@@ -161,7 +173,7 @@ def incremental_refresh(
     _append_once(store, "ingestion_errors", errors, run_ts)
 
     loaded = outcomes.where(F.col("status") == "loaded").select(*PAIR)
-    prepared = loading.prepare_batch(fetched, catalogue_feed, run_ts)
+    prepared = store.spark.read.parquet(store.staged(run_token(run_ts), "prepared"))
     to_load = prepared.join(
         loaded.withColumnRenamed("indicator_id", "req_indicator_id"), ["req_indicator_id", "area_id"], "left_semi"
     ).select(*FACT_COLUMNS, "req_indicator_id")
