@@ -231,18 +231,26 @@ def empty_downloads(attempts: DataFrame, fetched: DataFrame, catalogue: DataFram
 
 
 def staged_vs_work_list(work: DataFrame, attempts: DataFrame, fetched: DataFrame) -> DataFrame:
-    """Whether the staged downloads cover the work list and hold nothing else."""
-    planned = work.select(*PAIR).distinct().withColumn("planned", F.lit(True))
-    attempted = attempts.select(*PAIR).distinct().withColumn("attempted", F.lit(True))
-    staged = fetched.groupBy(
-        F.col("req_indicator_id").alias("indicator_id"), F.col("req_area_id").alias("area_id")
-    ).agg(F.count(F.lit(1)).alias("staged_rows"))
-    pairs = planned.select(*PAIR).unionByName(attempted.select(*PAIR)).unionByName(staged.select(*PAIR)).distinct()
-    board = pairs.join(planned, PAIR, "left").join(attempted, PAIR, "left").join(staged, PAIR, "left")
-    p = F.coalesce("planned", F.lit(False))
-    a = F.coalesce("attempted", F.lit(False))
+    """Whether the staged downloads cover the work list and hold nothing else.
+
+    The three sides are tagged and unioned, then grouped once by pair, so the
+    check costs one shuffle with map-side combining however large the staged
+    rows are, and a pair with a missing id still matches itself on every side.
+    """
+    zero, one = F.lit(0), F.lit(1)
+    tagged = (
+        work.select(*PAIR, one.alias("p"), zero.alias("a"), zero.alias("n"))
+        .unionByName(attempts.select(*PAIR, zero.alias("p"), one.alias("a"), zero.alias("n")))
+        .unionByName(fetched.select(
+            F.col("req_indicator_id").alias("indicator_id"), F.col("req_area_id").alias("area_id"),
+            zero.alias("p"), zero.alias("a"), one.alias("n"),
+        ))
+    )
+    board = tagged.groupBy(*PAIR).agg(F.max("p").alias("p"), F.max("a").alias("a"), F.sum("n").alias("n"))
+    p = F.col("p") == 1
+    a = F.col("a") == 1
     return board.select(
         *PAIR, p.alias("planned"), a.alias("attempted"),
-        F.coalesce("staged_rows", F.lit(0)).cast("long").alias("staged_rows"),
+        F.col("n").cast("long").alias("staged_rows"),
         F.when(p & a, F.lit("ok")).when(p, F.lit("missing")).otherwise(F.lit("extra")).alias("status"),
     )

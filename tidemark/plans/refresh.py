@@ -71,21 +71,25 @@ def _append_once(store: Store, table: str, rows: DataFrame, run_ts, pair_cols=PA
 
 
 def append_run_facts(store: Store, fetched: DataFrame, catalogue: DataFrame, run_ts) -> DataFrame:
-    """Append one run's prepared rows in a single commit and report each pair's additions."""
-    prepared = loading.prepared_facts(fetched, catalogue, run_ts)
-    _append_once(store, "indicator_data", prepared, run_ts)
-    return _pair_totals(store, run_ts)
+    """Append one run's prepared rows in a single commit and report each requested pair's additions.
 
-
-def _pair_totals(store: Store, run_ts) -> DataFrame:
-    facts = store.facts()
+    ``total_rows_after`` is the pair's rows from earlier loads plus the rows
+    this run added, so running the job again reports the same numbers.
+    """
+    prepared = loading.prepare_batch(fetched, catalogue, run_ts).persist(StorageLevel.MEMORY_AND_DISK)
+    _append_once(store, "indicator_data", prepared.select(*FACT_COLUMNS, "req_indicator_id"), run_ts,
+                 pair_cols=["req_indicator_id", "area_id"])
     stamp = F.lit(run_ts).cast("timestamp_ntz")
-    per_pair = history.keys_present(facts).groupBy(*PAIR).agg(
-        F.count(F.when(F.col("ingested_at") == stamp, 1)).alias("n_rows"),
-        F.count(F.lit(1)).alias("total_rows_after"),
+    added = loading.prepared_pair_counts(prepared)
+    earlier = (
+        history.keys_present(store.facts())
+        .where(F.col("ingested_at") != stamp)
+        .groupBy(*PAIR)
+        .agg(F.count(F.lit(1)).alias("_before"))
     )
-    return per_pair.where(F.col("n_rows") > 0).select(
-        *PAIR, "n_rows", stamp.alias("ingested_at"), "total_rows_after"
+    return added.join(earlier, PAIR, "left").select(
+        *PAIR, "n_rows", stamp.alias("ingested_at"),
+        (F.coalesce("_before", F.lit(0)) + F.col("n_rows")).alias("total_rows_after"),
     )
 
 
