@@ -253,3 +253,28 @@ def pair_row_skew(manifest: DataFrame) -> DataFrame:
 def fact_row_key(facts: DataFrame) -> list:
     """All 30 fact columns, the identity of a row."""
     return [F.col(c) for c in FACT_COLUMNS if c in facts.columns]
+
+
+def load_size_drift(manifest: DataFrame, shrink_ratio: float = 0.5) -> DataFrame:
+    """Each load of a pair beside the pair's previous load, to catch downloads that shrink.
+
+    ``shrank`` is true when a load holds fewer than ``shrink_ratio`` times the
+    previous load's rows; a pair's first load has no previous load.  The
+    window runs over one row per load, so a hot pair costs as many rows as it
+    has loads, never as many as its facts.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(*PAIR).orderBy("ingested_at")
+    prev_rows = F.lag("n_rows").over(w)
+    loads = pair_loads(manifest).select(
+        *PAIR, "ingested_at", "n_rows",
+        F.lag("ingested_at").over(w).alias("prev_ingested_at"),
+        prev_rows.alias("prev_rows"),
+    )
+    return loads.select(
+        *PAIR, "ingested_at", "n_rows", "prev_ingested_at", "prev_rows",
+        (F.col("n_rows") - F.col("prev_rows")).alias("row_change"),
+        (F.col("n_rows") / F.col("prev_rows")).alias("row_ratio"),
+        F.coalesce(F.col("n_rows") < F.col("prev_rows") * F.lit(shrink_ratio), F.lit(False)).alias("shrank"),
+    )

@@ -254,3 +254,53 @@ def staged_vs_work_list(work: DataFrame, attempts: DataFrame, fetched: DataFrame
         F.col("n").cast("long").alias("staged_rows"),
         F.when(p & a, F.lit("ok")).when(p, F.lit("missing")).otherwise(F.lit("extra")).alias("status"),
     )
+
+
+def run_summary(work: DataFrame, attempts: DataFrame, fetched: DataFrame, prepared: DataFrame) -> DataFrame:
+    """One line for the staged run: pairs planned, tried, loaded, empty and failed, and rows.
+
+    The four inputs are tagged and unioned, grouped once by pair (map-side
+    combining collapses a hot pair's rows before the shuffle), then folded
+    into a single global aggregate.  ``pairs_loaded`` counts pairs with at
+    least one prepared row, ``pairs_empty`` successful downloads that prepare
+    nothing, ``pairs_failed`` tried pairs with no successful attempt, and
+    ``pairs_unplanned`` tried pairs that are not on the work list.
+    ``rows_received`` counts staged rows, ``rows_appended`` the prepared rows.
+    """
+    zero, one = F.lit(0), F.lit(1)
+    no_ok = F.lit(None).cast("boolean")
+    no_ts = F.lit(None).cast("timestamp_ntz")
+
+    def tag(df, p, a, ok, r, w, t):
+        return df.select(*PAIR, p.alias("p"), a.alias("a"), ok.alias("ok"), r.alias("r"), w.alias("w"), t.alias("t"))
+
+    requested = [F.col("req_indicator_id").alias("indicator_id")]
+    tagged = (
+        tag(work.select(*PAIR), one, zero, no_ok, zero, zero, no_ts)
+        .unionByName(tag(attempts, zero, one, F.coalesce("succeeded", F.lit(False)), zero, zero, F.col("attempted_at")))
+        .unionByName(tag(fetched.select(*requested, F.col("req_area_id").alias("area_id")), zero, zero, no_ok, one, zero, no_ts))
+        .unionByName(tag(prepared.select(*requested, "area_id"), zero, zero, no_ok, zero, one, no_ts))
+    )
+    per_pair = tagged.groupBy(*PAIR).agg(
+        (F.max("p") == 1).alias("planned"),
+        (F.max("a") == 1).alias("tried"),
+        F.coalesce(F.max("ok"), F.lit(False)).alias("ok"),
+        F.sum("r").alias("received"),
+        F.sum("w").alias("appended"),
+        F.min("t").alias("first_t"),
+        F.max("t").alias("last_t"),
+    )
+    planned, tried, ok, appended = F.col("planned"), F.col("tried"), F.col("ok"), F.col("appended")
+    return per_pair.agg(
+        F.min("first_t").alias("run_start"),
+        F.max("last_t").alias("run_end"),
+        F.count(F.when(planned, 1)).alias("pairs_planned"),
+        F.count(F.when(tried, 1)).alias("pairs_tried"),
+        F.count(F.when(planned & ~tried, 1)).alias("pairs_not_tried"),
+        F.count(F.when(tried & ~planned, 1)).alias("pairs_unplanned"),
+        F.count(F.when(appended > 0, 1)).alias("pairs_loaded"),
+        F.count(F.when(ok & (appended == 0), 1)).alias("pairs_empty"),
+        F.count(F.when(tried & ~ok, 1)).alias("pairs_failed"),
+        F.coalesce(F.sum("received"), F.lit(0)).cast("long").alias("rows_received"),
+        F.coalesce(F.sum("appended"), F.lit(0)).cast("long").alias("rows_appended"),
+    )

@@ -148,6 +148,11 @@ def load_runs(spark: SparkSession, folder: str, gap_hours: float = 6) -> DataFra
     return history.load_runs(_manifest(spark, folder), gap_hours)
 
 
+def pair_load_size_drift(spark: SparkSession, folder: str, shrink_ratio: float = 0.5) -> DataFrame:
+    """Each pair's loads beside the previous load's row count, flagging loads that shrank."""
+    return history.load_size_drift(_manifest(spark, folder), shrink_ratio)
+
+
 def pair_row_skew(spark: SparkSession, folder: str) -> DataFrame:
     """How fact rows spread over indicators."""
     return history.pair_row_skew(_manifest(spark, folder))
