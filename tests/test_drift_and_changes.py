@@ -122,3 +122,39 @@ def test_run_summary_matches_brute_force(spark, scale):
     assert r.pairs_failed == len(tried - ok)
     assert r.rows_received == len(fetched)
     assert r.rows_appended == sum(appended.values())
+
+
+def test_roc_auc_matches_all_pairs_count(spark):
+    from tidemark.operators.models import roc_auc
+
+    # Made-up scores with ties inside and across labels.
+    rows = [(i, 6, y, r) for i, (y, r) in enumerate([
+        (True, 0.9), (False, 0.9), (True, 0.7), (False, 0.2), (False, 0.7),
+        (True, 0.2), (False, 0.1), (True, 0.95), (False, 0.5), (False, 0.5),
+    ])]
+    scored = spark.createDataFrame(rows, "indicator_id bigint, area_id bigint, failed_first boolean, risk double")
+    pos = [r for _, _, y, r in rows if y]
+    neg = [r for _, _, y, r in rows if not y]
+    wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
+    assert roc_auc(scored) == pytest.approx(wins / (len(pos) * len(neg)))
+    one_class = scored.where("failed_first")
+    assert roc_auc(one_class) is None
+
+
+def test_running_sum_crosses_partitions(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from tidemark.functions.ordering import with_running_sum
+
+    rng = random.Random(7)
+    keys = rng.sample(range(10_000), 300)
+    rows = [(k, rng.randint(0, 9)) for k in keys]
+    df = spark.createDataFrame(rows, "k bigint, v bigint")
+    got = {r.k: r.before for r in with_running_sum(df, [F.col("k").asc()], "v", "before", partitions=5).collect()}
+    running, want = 0, {}
+    for k, v in sorted(rows):
+        want[k] = running
+        running += v
+    assert got == want

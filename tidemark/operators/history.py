@@ -231,22 +231,22 @@ def load_runs(manifest: DataFrame, gap_hours: float = 6) -> DataFrame:
 def pair_row_skew(manifest: DataFrame) -> DataFrame:
     """How fact rows spread over indicators: rows, share, pairs, loads and rank.
 
-    The ranking window runs over one row per indicator.
+    ``rank`` is the dense rank by rows, largest first: the position of the
+    indicator's row count among the distinct counts, numbered by a range
+    shuffle rather than a window over all indicators in one task.
     """
-    from pyspark.sql import Window
-
     per_load = manifest.groupBy("indicator_id", "area_id", "ingested_at").agg(F.sum("n_rows").alias("n_rows"))
     per_ind = per_load.groupBy("indicator_id").agg(
         F.sum("n_rows").alias("n_rows"),
         F.count_distinct("area_id").alias("n_pairs"),
         F.count(F.lit(1)).alias("n_loads"),
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     total = per_ind.select(F.sum("n_rows")).scalar()
-    return per_ind.select(
+    ranks = with_position(per_ind.select("n_rows").distinct(), [F.col("n_rows").desc()], "rank")
+    return per_ind.join(ranks, "n_rows").select(
         "indicator_id", "n_rows",
         (F.col("n_rows") / total).alias("share"),
-        "n_pairs", "n_loads",
-        F.dense_rank().over(Window.orderBy(F.col("n_rows").desc())).alias("rank"),
+        "n_pairs", "n_loads", "rank",
     )
 
 
