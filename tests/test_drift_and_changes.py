@@ -1,4 +1,4 @@
-"""Load-size drift, catalogue version changes and the staged run's summary line."""
+"""Load-size drift, load-run grouping, catalogue version changes and the staged run's summary line."""
 
 from __future__ import annotations
 
@@ -158,3 +158,29 @@ def test_running_sum_crosses_partitions(spark):
         want[k] = running
         running += v
     assert got == want
+
+
+def test_load_runs_split_on_gaps_longer_than_the_limit(spark):
+    base = dt.datetime(2026, 3, 1)
+    h = dt.timedelta(hours=1)
+    times = [
+        base, base + 5 * h + dt.timedelta(minutes=59),
+        # Exactly one gap after the previous load: same run.
+        base + 11 * h + dt.timedelta(minutes=59),
+        # A slot left empty in between: new run.
+        base + 18 * h,
+        base + 48 * h,
+        # One second more than a gap after the previous load, in the next slot: new run.
+        base + 54 * h + dt.timedelta(seconds=1),
+    ]
+    d = dt.date(2026, 3, 1)
+    manifest = spark.createDataFrame(
+        [(i + 1, 6, "A", d, t, 2) for i, t in enumerate(times)], MANIFEST_DDL
+    )
+    got = sorted((r.run_start, r.run_end, r.n_loads, r.n_rows) for r in history.load_runs(manifest, 6).collect())
+    assert got == [
+        (times[0], times[2], 3, 6),
+        (times[3], times[3], 1, 2),
+        (times[4], times[4], 1, 2),
+        (times[5], times[5], 1, 2),
+    ]

@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.ordering import with_position
+from tidemark.functions.ordering import with_position, with_running_sum
 from tidemark.schemas import FACT_COLUMNS, PAIR
 
 # Load times carry no zone; differences are taken from this wall-clock origin.
@@ -190,30 +190,24 @@ def load_runs(manifest: DataFrame, gap_hours: float = 6) -> DataFrame:
 
     Load times are bucketed into slots one gap wide.  Two times in one slot
     are less than a gap apart, so only a slot's first time can start a run,
-    and it does exactly when the previous slot is empty or ended more than a
-    gap earlier.  The ordered pass that numbers runs then covers slots, whose
-    count follows the time span of the history, not the number of loads.
+    and it does unless the slot just before it holds a time at most a gap
+    earlier (any older slot is more than a gap away).  That test is a join of
+    the slots with their predecessors, and a run's number is the running
+    count of run starts, so no step orders all slots in one task.
     """
-    from pyspark.sql import Window
-
     gap_us = int(gap_hours * 3600 * 1_000_000)
     micros = F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("ingested_at"))
     loads = manifest.groupBy(*PAIR, "ingested_at").agg(F.sum("n_rows").alias("n_rows"))
     loads = loads.withColumn("_us", micros).withColumn("_slot", F.floor(F.col("_us") / gap_us))
     slots = loads.groupBy("_slot").agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"))
-    order = Window.orderBy("_slot")
-    starts = slots.withColumn(
-        "_start",
-        F.when(
-            F.lag("_slot").over(order).isNull()
-            | (F.lag("_slot").over(order) < F.col("_slot") - 1)
-            | (F.col("_first") - F.lag("_last").over(order) > gap_us),
-            F.col("_slot"),
-        ),
-    ).withColumn(
-        "_run", F.max("_start").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    before = slots.select((F.col("_slot") + 1).alias("_slot"), F.col("_last").alias("_prev_last"))
+    flagged = slots.join(before, "_slot", "left").select(
+        "_slot",
+        F.when(F.coalesce(F.col("_first") - F.col("_prev_last") <= gap_us, F.lit(False)), 0)
+        .otherwise(1).alias("_start"),
     )
-    run_of_slot = starts.select("_slot", "_run")
+    numbered = with_running_sum(flagged, [F.col("_slot").asc()], "_start", "_runs_before")
+    run_of_slot = numbered.select("_slot", (F.col("_runs_before") + F.col("_start")).alias("_run"))
     return (
         loads.join(run_of_slot, "_slot")
         .groupBy("_run")
