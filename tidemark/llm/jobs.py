@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import main_text, packing, piece_codec, quality, repeated_spans, url_rules
+from tidemark.llm import (
+    main_text, near_copies, nearest, packing, piece_codec, quality, repeated_bytes, repeated_spans, url_rules)
 from tidemark.llm.staging import read_table
 
 #: (verdict, host, path) of the URL rules.
@@ -57,9 +58,19 @@ def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors nearest to every twentieth one, by inner product."""
+    return nearest.nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Each piece of each tokenized document, with its place in a training sequence of 2048 ids."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return pack_documents(read_table(spark, folder, "documents"))
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """The places of documents' pieces in training sequences, with a checksum of each piece's ids."""
+    docs = docs.select("doc_id", "text")
     pieces = packing.token_pieces(docs, vocabulary("byte_bpe_50k.tiktoken"))
     return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
@@ -67,3 +78,16 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, distances from the usual writing of its language, and the verdict for every document."""
     return quality.judge_quality(read_table(spark, folder, "documents")).drop("lang")
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in passages of 200 bytes that occur again, and a digest of the rest."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_bytes.drop_repeated_bytes(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash and the smallest id in its group of near copies."""
+    groups = near_copies.group_near_copies(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

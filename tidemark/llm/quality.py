@@ -86,6 +86,16 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 (~F.col("base_failed") & ~F.coalesce(unlike, F.lit(False))).alias("kept")))
 
 
+def drop_poor_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                        lang_col: str = "lang") -> DataFrame:
+    """The documents that ``judge_quality`` keeps, with all their columns."""
+    row = F.struct(F.col(f"`{id_col}`").alias("id"), F.xxhash64(f"`{text_col}`").alias("text_key"))
+    judged = judge_quality(docs.select(row.alias("row"), F.col(f"`{text_col}`").alias("text"),
+                                       F.col(f"`{lang_col}`").alias("lang")), "row")
+    good = judged.where("kept").select("row").distinct()
+    return docs.join(good, row.eqNullSafe(good["row"]), "left_semi")
+
+
 def jensen_shannon(p: Column, q: Column) -> Column:
     """Jensen-Shannon distance (root of the divergence in bits) of two arrays of shares."""
     def part(x: Column, m: Column) -> Column:
