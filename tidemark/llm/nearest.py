@@ -168,8 +168,14 @@ class Graph:
         back = np.full((len(nodes), count.max()), -1)
         back[np.repeat(np.arange(len(nodes)), count), np.arange(len(target)) - np.repeat(first, count)] = source
         for at in range(0, len(nodes), SEARCHES_AT_ONCE):
-            some = slice(at, at + SEARCHES_AT_ONCE)
-            self.links[nodes[some]] = self._prune(nodes[some], np.concatenate([self.links[nodes[some]], back[some]], axis=1))
+            own = nodes[at:at + SEARCHES_AT_ONCE]
+            near = np.concatenate([self.links[own], back[at:at + SEARCHES_AT_ONCE]], axis=1)
+            near.sort(axis=1)
+            near = near[:, ::-1]
+            full = near[:, self.degree:self.degree + 1].max(axis=1, initial=-1) >= 0
+            self.links[own] = near[:, :self.degree]
+            if full.any():  # only then do some have to go
+                self.links[own[full]] = self._prune(own[full], near[full])
 
     def _prune(self, nodes: np.ndarray, near: np.ndarray) -> np.ndarray:
         """Of the candidates ``near`` each node, a few that are near to it but not to each other."""
