@@ -1,10 +1,11 @@
-"""Compare a Spark result with rows from DuckDB as multisets."""
+"""The test tables' location, and comparing a Spark result with rows from DuckDB as multisets."""
 
 from __future__ import annotations
 
 import datetime
 import decimal
 import math
+import os
 from collections import Counter
 
 import duckdb
@@ -15,6 +16,11 @@ TABLE_NAMES = [
 ]
 
 
+def data_dir(scale: str) -> str:
+    """Folder of the test tables at ``scale`` (sf0.001, sf0.01, sf0.1 or odd)."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with one view per input table of ``folder``."""
     con = duckdb.connect()

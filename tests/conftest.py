@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and the test tables' location."""
+"""Shared fixtures: one local Spark session and a scratch folder."""
 
 from __future__ import annotations
 
@@ -9,10 +9,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-def data_dir(scale: str) -> str:
-    """Folder of the test tables at ``scale`` (sf0.001, sf0.01, sf0.1 or odd)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

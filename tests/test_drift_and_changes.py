@@ -7,7 +7,7 @@ import datetime as dt
 import pandas as pd
 import pytest
 
-from conftest import data_dir
+from compare import data_dir
 from tidemark.operators import catalogue, history, loading
 from tidemark.plans import loading_jobs, planning_jobs
 from tidemark.schemas import CATALOGUE_FEED_SCHEMA, CATALOGUE_TEXT_COLUMNS

@@ -12,7 +12,7 @@ import math
 import pandas as pd
 import pytest
 
-from conftest import data_dir
+from compare import data_dir
 from tidemark.operators import loading
 from tidemark.schemas import FEED_COLUMNS, FETCHED_SCHEMA
 from tidemark.sources import tables

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 import regex
 
-from conftest import data_dir
+from compare import data_dir
 from tidemark.operators import history, models, similarity
 from tidemark.sources import tables
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from compare import data_dir
 from tidemark.operators import audit, history, loading, planning
 from tidemark.plans import refresh
-from tidemark.schemas import PAIR
+from tidemark.schemas import FACT_SCHEMA, PAIR
 from tidemark.sources import tables
 from tidemark.sources.store import Store
 
@@ -145,3 +145,43 @@ def test_dedupe_is_idempotent(spark, tmp_path):
     assert audit.duplicate_rows_in_loads(store.facts()).count() == 0
     refresh.dedupe_history(store)
     assert store.facts().count() == n
+
+
+# -- small stores with hand-made rows --------------------------------------------
+
+def facts_of(spark, *rows):
+    """Facts with only an indicator, an area type and a load time."""
+    keys = spark.createDataFrame(list(rows), "indicator_id long, area_id long, ingested_at string")
+    return tables.conform(keys, FACT_SCHEMA)
+
+
+def test_two_appends_of_one_run_both_land(spark, scratch):
+    store = Store(spark, scratch)
+    store.define_tables()
+    for pair in ((1, 2), (1, 3), (1, 2)):
+        refresh._append_once(store, "indicator_data", facts_of(spark, (*pair, RUN_TS)), RUN_TS)
+    assert sorted((r.area_id, r.n_rows) for r in store.written_pairs("indicator_data", RUN_TS).collect()) == [(2, 1), (3, 1)]
+
+
+def test_failed_catalogue_write_keeps_the_old_rows(spark, scratch):
+    store = Store(spark, scratch)
+    area = spark.createDataFrame([(1, "Region")], "area_id long, name string")
+    later = "2027-02-01 00:00:00"
+    refresh.refresh_area_catalogue(store, tables.conform(area, tables.TABLE_SCHEMAS["area_types"]), later)
+    broken = area.withColumn("name", F.raise_error(F.lit("cut off")).cast("string"))
+    with pytest.raises(Exception, match="cut off"):
+        refresh.refresh_area_catalogue(store, tables.conform(broken, tables.TABLE_SCHEMAS["area_types"]), later)
+    assert [r.name for r in store.area_meta().collect()] == ["Region"]
+    renamed = area.withColumn("name", F.lit("District"))
+    refresh.refresh_area_catalogue(store, tables.conform(renamed, tables.TABLE_SCHEMAS["area_types"]), RUN_TS)
+    assert [r.name for r in store.area_meta().collect()] == ["District"]  # the last write counts, not the latest run time
+
+
+def test_replacing_tables_empties_both(spark, scratch):
+    store = Store(spark, scratch)
+    store.define_tables()
+    store.append_run("ingestion_errors", spark.createDataFrame(
+        [(1, 2, "2026-01-01 00:00:00")], "indicator_id long, area_id long, logged_at string"), "x")
+    assert store.errors().count() == 1
+    assert store.define_tables(replace=True) == ["indicator_data", "ingestion_errors"]
+    assert store.errors().count() == store.facts().count() == 0

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from compare import data_dir
 from tidemark.operators import audit, history, loading
 from tidemark.sources import tables
 from tidemark.sources.store import Store

@@ -1,12 +1,8 @@
-"""Size-checked broadcasts and global row positions.
+"""Global row positions and running sums, without moving a whole table through one task.
 
-Both helpers exist so that no job has to move a whole table through one task:
-
-* ``bounded_broadcast`` broadcasts a side only after counting it, and leaves
-  it to a shuffle join (with adaptive skew handling) when it is too big.
-* ``with_position`` numbers rows in a global order with a range shuffle and
-  per-partition offsets, instead of a window with no partitioning, which
-  Spark would run in a single task.
+Rows are numbered in a global order with a range shuffle and per-partition
+offsets, instead of a window with no partitioning, which Spark would run in a
+single task.
 """
 
 from __future__ import annotations
@@ -15,24 +11,6 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count broadcast to every executor.  The broadcast sides here are
-# keyed by pair or by indicator, so their size follows the catalogue, not the
-# fact history.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Return ``df`` marked for broadcast if it has at most ``max_rows`` rows.
-
-    The side is persisted first, so the count that checks its size also fills
-    the cache the join then reads.  Past the limit the plain DataFrame is
-    returned and Spark chooses a shuffle join.
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.count() <= max_rows:
-        return F.broadcast(kept)
-    return kept
-
 
 def with_position(
     df: DataFrame, order: list[Column], name: str = "pos", partitions: int | None = None

@@ -240,15 +240,10 @@ def pair_row_skew(manifest: DataFrame) -> DataFrame:
     return per_ind.join(ranks, "n_rows").select(
         "indicator_id", "n_rows",
         (F.col("n_rows") / total).alias("share"),
-        "n_pairs", "n_loads", "rank",
+        "n_pairs", "n_loads", F.col("rank").cast("int").alias("rank"),
     )
 
 
-def fact_row_key(facts: DataFrame) -> list:
-    """All 30 fact columns, the identity of a row."""
-    return [F.col(c) for c in FACT_COLUMNS if c in facts.columns]
-
-
 def load_size_drift(manifest: DataFrame, shrink_ratio: float = 0.5) -> DataFrame:
     """Each load of a pair beside the pair's previous load, to catch downloads that shrink.
 

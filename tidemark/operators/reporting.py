@@ -9,6 +9,8 @@ one row per published version, not over fact rows.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -341,7 +343,7 @@ def place_directory(current: DataFrame) -> DataFrame:
     )
 
 
-def place_hierarchy_depth(facts: DataFrame, max_depth: int = 64) -> DataFrame:
+def place_hierarchy_depth(facts: DataFrame) -> DataFrame:
     """Each place's distance up its parent chain to a root, and that root.
 
     A breadth-first walk down from the roots, one join per level.  Each
@@ -364,7 +366,7 @@ def place_hierarchy_depth(facts: DataFrame, max_depth: int = 64) -> DataFrame:
         .checkpoint()
     )
     frontier = reached
-    for level in range(1, max_depth + 1):
+    for level in count(1):
         step = (
             frontier.join(edges, frontier["code"] == edges["parent"])
             .groupBy(F.col("child").alias("code"))
@@ -375,7 +377,7 @@ def place_hierarchy_depth(facts: DataFrame, max_depth: int = 64) -> DataFrame:
         )
         if step.isEmpty():
             break
-        reached = reached.unionByName(step).checkpoint()
+        reached = reached.union(step)
         frontier = step
     return codes.join(reached, "code", "left").select(
         F.col("code").alias("area_code"), "depth", "root_code"

@@ -19,8 +19,9 @@ Order of a refresh (``incremental_refresh``):
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from tidemark.operators import catalogue as catalogue_ops
 from tidemark.operators import history, loading, planning
 from tidemark.operators.audit import dedupe_counts
 from tidemark.schemas import FACT_COLUMNS, PAIR
+from tidemark.sources.fetch import stage_downloads
 from tidemark.sources.store import Store, run_token
 
 
@@ -51,23 +53,12 @@ def refresh_area_catalogue(store: Store, feed: DataFrame, run_ts) -> DataFrame:
     return store.area_meta()
 
 
-def _already_stamped(store: Store, run_ts, table: str = "indicator_data") -> DataFrame:
-    """Pairs that already hold rows of this run."""
-    stamp = F.lit(run_ts).cast("timestamp_ntz")
-    if table == "indicator_data":
-        rows = store.facts().where(F.col("ingested_at") == stamp)
-    else:
-        rows = store.errors().where(F.col("logged_at") == stamp)
-    return rows.select(*PAIR).distinct()
-
-
 def _append_once(store: Store, table: str, rows: DataFrame, run_ts, pair_cols=PAIR) -> None:
-    """Append ``rows`` as this run's rows of ``table``, skipping pairs already written."""
-    done = _already_stamped(store, run_ts, table)
-    done = done.select([F.col(c).alias(f"_done_{c}") for c in PAIR])
+    """Append ``rows`` as this run's rows of ``table``, skipping requested pairs already written."""
+    done = store.written_pairs(table, run_ts).select([F.col(c).alias(f"_done_{c}") for c in PAIR])
     cond = [rows[a].eqNullSafe(done[f"_done_{b}"]) for a, b in zip(pair_cols, PAIR)]
     todo = rows.join(done, cond, "left_anti")
-    store.append_run(table, todo, run_token(run_ts))
+    store.append_run(table, todo, store.free_token(table, run_token(run_ts)))
 
 
 def append_run_facts(store: Store, fetched: DataFrame, catalogue: DataFrame, run_ts) -> DataFrame:
@@ -170,6 +161,14 @@ def incremental_refresh(
     store.define_tables()
     refresh_indicator_catalogue(store, catalogue_feed, run_ts)
     areas = refresh_area_catalogue(store, area_feed, run_ts)
+    return _load_run(store, catalogue_feed, areas, availability, attempts, fetched, run_ts, limit)
+
+
+def _load_run(
+    store: Store, catalogue_feed: DataFrame, areas: DataFrame, availability: DataFrame,
+    attempts: DataFrame, fetched: DataFrame, run_ts, limit: int,
+) -> DataFrame:
+    """Plan the run, log its failed pairs and append the rows of its loaded ones."""
     outcomes = plan_run(store, catalogue_feed, areas, availability, attempts, fetched, run_ts, limit)
 
     failed = outcomes.where(F.col("status") == "failed").select(*PAIR)
@@ -185,15 +184,31 @@ def incremental_refresh(
     return outcomes
 
 
+def live_refresh(
+    store: Store, catalogue_feed: DataFrame, area_feed: DataFrame, availability: DataFrame,
+    fetch: Callable[[int, int], pd.DataFrame], run_ts, limit: int = 0,
+) -> DataFrame:
+    """Plan, download and load in one call, and report each planned pair's outcome.
+
+    ``fetch`` downloads one pair; whatever it raises is a failed attempt, and a
+    pair whose second attempt fails too is logged.  Running it again with the
+    same ``run_ts`` finishes a stopped run without downloading anew.
+    """
+    store.define_tables()
+    refresh_indicator_catalogue(store, catalogue_feed, run_ts)
+    areas = refresh_area_catalogue(store, area_feed, run_ts)
+    manifest = history.materialize(history.load_manifest(store.facts()))
+    work = planning.target_pairs(catalogue_feed, areas, availability, manifest, store.errors())
+    if limit:
+        work = planning.limit_whole_indicators(work, limit)
+    attempts, fetched = stage_downloads(store, work, fetch, run_ts)
+    return _load_run(store, catalogue_feed, areas, availability, attempts, fetched, run_ts, limit)
+
+
 def run_written(store: Store, run_ts) -> DataFrame:
-    """Per pair, the fact rows and error rows stamped with ``run_ts``."""
-    stamp = F.lit(run_ts).cast("timestamp_ntz")
-    facts = store.facts().where(F.col("ingested_at") == stamp).groupBy(*PAIR).agg(
-        F.count(F.lit(1)).alias("fact_rows")
-    )
-    errors = store.errors().where(F.col("logged_at") == stamp).groupBy(*PAIR).agg(
-        F.count(F.lit(1)).alias("error_rows")
-    )
+    """Per requested pair, the fact rows and error rows stamped with ``run_ts``."""
+    facts = store.written_pairs("indicator_data", run_ts).withColumnRenamed("n_rows", "fact_rows")
+    errors = store.written_pairs("ingestion_errors", run_ts).withColumnRenamed("n_rows", "error_rows")
     both = facts.join(errors, PAIR, "full")
     return both.select(
         *PAIR,
@@ -213,10 +228,7 @@ def reload_pairs(
     )
     _append_once(store, "indicator_data", chosen.select(*FACT_COLUMNS, "req_indicator_id"), run_ts,
                  pair_cols=["req_indicator_id", "area_id"])
-    stamp = F.lit(run_ts).cast("timestamp_ntz")
-    written = store.facts().where(F.col("ingested_at") == stamp).groupBy(*PAIR).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
+    written = store.written_pairs("indicator_data", run_ts).withColumnRenamed("n_rows", "_n")
     return listed.join(written, PAIR, "left").select(
         *PAIR, F.coalesce("_n", F.lit(0)).cast("long").alias("n_rows"),
         (F.coalesce("_n", F.lit(0)) > 0).alias("loaded"),
@@ -237,27 +249,25 @@ def upsert_current_facts(store: Store, fetched: DataFrame, catalogue_feed: DataF
         before = store.read_version("current_facts", store.facts().schema)
     new = loading.prepared_facts(fetched, catalogue_feed, run_ts)
     new_pairs = new.select(*PAIR).distinct()
-    kept = before.join(new_pairs, PAIR, "left_anti")
+    kept = before.join(new_pairs, [before[c].eqNullSafe(new_pairs[c]) for c in PAIR], "left_anti")
     merged = kept.unionByName(new)
     token = run_token(run_ts)
-    if previous_version != token:
+    if previous_version is None or previous_version.partition("-")[2] != token:
         store.write_version("current_facts", merged, token)
     after = store.read_version("current_facts", store.facts().schema)
 
-    had = before.select(*PAIR).distinct().withColumn("_had", F.lit(True))
-    got = new_pairs.withColumn("_new", F.lit(True))
-    per_pair = after.groupBy(*PAIR).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.max("ingested_at").alias("ingested_at")
-    )
-    action = (
-        F.when(F.col("_new").isNotNull() & F.col("_had").isNotNull(), F.lit("replaced"))
-        .when(F.col("_new").isNotNull(), F.lit("inserted"))
-        .otherwise(F.lit("kept"))
-    )
-    return (
-        per_pair.join(had, PAIR, "left").join(got, PAIR, "left")
-        .select(*PAIR, "n_rows", "ingested_at", action.alias("action"))
+    # Grouping matches null keys too, which a join would not.
+    def marked(df: DataFrame, had: bool, new: bool) -> DataFrame:
+        rows = (F.lit(0), F.lit(None).cast("timestamp_ntz")) if had or new else (F.lit(1), F.col("ingested_at"))
+        return df.select(*PAIR, rows[0].alias("n"), rows[1].alias("at"), F.lit(had).alias("had"), F.lit(new).alias("new"))
+
+    per_pair = (
+        marked(after, False, False).union(marked(before, True, False)).union(marked(new_pairs, False, True))
+        .groupBy(*PAIR).agg(F.sum("n").cast("long").alias("n_rows"), F.max("at").alias("ingested_at"),
+                            F.max("had").alias("had"), F.max("new").alias("new"))
     )
+    action = F.when(~F.col("new"), "kept").when(F.col("had"), "replaced").otherwise("inserted")
+    return per_pair.where("n_rows > 0").select(*PAIR, "n_rows", "ingested_at", action.alias("action"))
 
 
 def retain_recent_loads(store: Store, k: int) -> DataFrame:
@@ -285,7 +295,7 @@ def retain_recent_loads(store: Store, k: int) -> DataFrame:
         F.count(F.when(~F.col("_keep"), 1)).alias("dropped_rows"),
         F.count_distinct(F.when(F.col("_keep"), F.col("ingested_at"))).alias("kept_loads"),
     )
-    report_path = store.path("_upkeep", "retain_recent_loads", f"gen={store._next_generation()}")
+    report_path = store.path("_upkeep", "retain_recent_loads", f"gen={store._next_generation("indicator_data")}")
     report.write.mode("overwrite").parquet(report_path)
     store.rewrite_facts(tagged.where("_keep").select(*FACT_COLUMNS))
     tagged.unpersist()
@@ -295,7 +305,7 @@ def retain_recent_loads(store: Store, k: int) -> DataFrame:
 def dedupe_history(store: Store) -> DataFrame:
     """Rewrite the fact history without rows repeated exactly within one load."""
     facts = store.facts()
-    report_path = store.path("_upkeep", "dedupe_history", f"gen={store._next_generation()}")
+    report_path = store.path("_upkeep", "dedupe_history", f"gen={store._next_generation("indicator_data")}")
     dedupe_counts(facts).write.mode("overwrite").parquet(report_path)
     store.rewrite_facts(facts.dropDuplicates(FACT_COLUMNS))
     return store.spark.read.parquet(report_path)
@@ -332,7 +342,7 @@ def backfill_area_id(store: Store, areas: DataFrame) -> DataFrame:
             F.coalesce(F.col("_n") > 1, F.lit(False)).alias("ambiguous"),
         )
     )
-    report_path = store.path("_upkeep", "backfill_area_id", f"gen={store._next_generation()}")
+    report_path = store.path("_upkeep", "backfill_area_id", f"gen={store._next_generation("indicator_data")}")
     groups.write.mode("overwrite").parquet(report_path)
     report = store.spark.read.parquet(report_path)
     fill = report.where(F.col("inferred_area_id").isNotNull()).select(

@@ -2,8 +2,8 @@
 
 Layout under ``root``::
 
-    indicator_data/gen=G/load_run=R/   fact history; one partition per load run
-    ingestion_errors/load_run=R/       error log; one partition per run
+    indicator_data/gen=G/load_run=R/   fact history; one partition per append
+    ingestion_errors/gen=G/load_run=R/ error log; one partition per append
     indicator_meta/version=V/          indicator catalogue versions
     indicator_meta_quarantine/version=V/  catalogue rows with impossible dates
     area_meta/version=V/               area-type catalogue versions
@@ -12,10 +12,10 @@ Layout under ``root``::
 
 Only Spark's own commit protocol is relied on:
 
-* A run's rows go into their own ``load_run`` partition, written with dynamic
-  partition overwrite.  The partition appears when the job commits, so a
-  failed run leaves nothing visible, and writing the same run again replaces
-  it with the same rows instead of adding a copy.
+* Appended rows go into a ``load_run`` partition of their own, written with
+  dynamic partition overwrite.  The partition appears when the job commits, so
+  a failed append leaves nothing visible.  Each row remembers the requested
+  indicator, so a run that is repeated can skip the pairs it has written.
 * Catalogues, the current-state table and rewritten fact histories are new
   folders; readers take the newest one whose ``_SUCCESS`` marker exists, so
   they see the old version or the new one, never a partial one.
@@ -28,6 +28,7 @@ Parquet on any Hadoop-compatible file system allows.
 from __future__ import annotations
 
 import datetime as _dt
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,8 @@ from tidemark.schemas import (
 from tidemark.sources.tables import conform
 
 RUN_COLUMN = "load_run"
+#: The indicator that was asked for; the feed's own id can be missing.
+REQUESTED = "requested_id"
 
 
 def run_token(run_ts) -> str:
@@ -53,7 +56,10 @@ def run_token(run_ts) -> str:
 
 
 def _with_run(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(RUN_COLUMN, T.StringType(), True)])
+    return T.StructType([*schema.fields, T.StructField(REQUESTED, T.LongType()), T.StructField(RUN_COLUMN, T.StringType())])
+
+
+SCHEMAS = {"indicator_data": FACT_SCHEMA, "ingestion_errors": ERROR_SCHEMA}
 
 
 class Store:
@@ -92,91 +98,105 @@ class Store:
     def define_tables(self, replace: bool = False) -> list[str]:
         """Create the empty fact and error tables if absent (or ``replace`` them).
 
-        Replacing starts a new, empty fact generation; history is not deleted.
+        Replacing starts a new, empty generation; history is not deleted.
         Returns the names of the tables created.
         """
         created = []
-        if replace or self.fact_generation() is None:
-            gen = self._next_generation()
-            empty = self.spark.createDataFrame([], _with_run(FACT_SCHEMA))
-            empty.write.mode("overwrite").partitionBy(RUN_COLUMN).parquet(self.path("indicator_data", f"gen={gen}"))
-            created.append("indicator_data")
-        if replace or not self.exists(self.path("ingestion_errors", "_SUCCESS")):
-            empty = self.spark.createDataFrame([], _with_run(ERROR_SCHEMA))
-            empty.write.mode("append").partitionBy(RUN_COLUMN).parquet(self.path("ingestion_errors"))
-            created.append("ingestion_errors")
+        for table, schema in SCHEMAS.items():
+            if replace or self.generation(table) is None:
+                empty = self.spark.createDataFrame([], _with_run(schema))
+                empty.write.partitionBy(RUN_COLUMN).parquet(self.path(table, f"gen={self._next_generation(table)}"))
+                created.append(table)
         return created
 
     # -- fact history ---------------------------------------------------------
-    def fact_generation(self) -> str | None:
-        gens = self._committed(self.path("indicator_data"), "gen=")
+    def generation(self, table: str) -> str | None:
+        gens = self._committed(self.path(table), "gen=")
         return gens[-1] if gens else None
 
-    def _next_generation(self) -> str:
-        gens = self._children(self.path("indicator_data"), "gen=")
+    def _next_generation(self, table: str) -> str:
+        gens = self._children(self.path(table), "gen=")
         return f"{(int(gens[-1]) + 1) if gens else 0:06d}"
 
-    def _facts_path(self) -> str:
-        gen = self.fact_generation()
+    def _rows_path(self, table: str) -> str:
+        gen = self.generation(table)
         if gen is None:
-            raise FileNotFoundError(f"no fact table under {self.root}; define the tables first")
-        return self.path("indicator_data", f"gen={gen}")
+            raise FileNotFoundError(f"no table {table} under {self.root}; define the tables first")
+        return self.path(table, f"gen={gen}")
+
+    def _rows(self, table: str) -> DataFrame:
+        return self.spark.read.schema(_with_run(SCHEMAS[table])).parquet(self._rows_path(table))
 
     def facts(self) -> DataFrame:
         """The fact history, all committed runs."""
-        df = self.spark.read.schema(_with_run(FACT_SCHEMA)).parquet(self._facts_path())
-        return df.select(*FACT_COLUMNS)
+        return self._rows("indicator_data").select(*FACT_COLUMNS)
 
     def errors(self) -> DataFrame:
         """The error log, all committed runs."""
-        df = self.spark.read.schema(_with_run(ERROR_SCHEMA)).parquet(self.path("ingestion_errors"))
-        return df.select(*ERROR_SCHEMA.fieldNames())
+        return self._rows("ingestion_errors").select(*ERROR_SCHEMA.fieldNames())
+
+    def written_pairs(self, table: str, run_ts) -> DataFrame:
+        """Rows per requested pair that carry the run's time."""
+        time = "ingested_at" if table == "indicator_data" else "logged_at"
+        return (self._rows(table).where(F.col(time) == F.lit(run_ts).cast("timestamp_ntz"))
+                .groupBy(F.coalesce(REQUESTED, "indicator_id").alias("indicator_id"), "area_id")
+                .agg(F.count(F.lit(1)).alias("n_rows")))
 
     def has_run(self, table: str, token: str) -> bool:
-        base = self._facts_path() if table == "indicator_data" else self.path(table)
-        return self.exists(f"{base}/{RUN_COLUMN}={token}")
+        return self.exists(f"{self._rows_path(table)}/{RUN_COLUMN}={token}")
+
+    def free_token(self, table: str, token: str) -> str:
+        """``token`` with the first number that no append has taken."""
+        return next(t for t in (f"{token}-{i:04d}" for i in count()) if not self.has_run(table, t))
 
     def append_run(self, table: str, df: DataFrame, token: str) -> bool:
         """Append ``df`` as run ``token`` of ``table`` in one commit.
 
+        A column ``req_indicator_id`` names the requested indicator, if it is there.
         Returns False, writing nothing, when the run is already committed.
         """
         if self.has_run(table, token):
             return False
-        base = self._facts_path() if table == "indicator_data" else self.path(table)
-        schema = FACT_SCHEMA if table == "indicator_data" else ERROR_SCHEMA
-        rows = conform(df, schema).withColumn(RUN_COLUMN, F.lit(token))
+        df = df.withColumn(REQUESTED, F.col("req_indicator_id" if "req_indicator_id" in df.columns else "indicator_id"))
+        rows = conform(df, _with_run(SCHEMAS[table])).withColumn(RUN_COLUMN, F.lit(token))
         (
             rows.sortWithinPartitions(*[c for c in ("indicator_id", "area_id") if c in rows.columns])
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(RUN_COLUMN)
-            .parquet(base)
+            .parquet(self._rows_path(table))
         )
         return True
 
     def rewrite_facts(self, df: DataFrame) -> str:
         """Write ``df`` as a new generation of the fact history; readers switch when it commits.
 
-        Rows keep a single run partition per load time.
+        Each load day has a partition of its own, in several files if it is large.
         """
-        gen = self._next_generation()
+        gen = self._next_generation("indicator_data")
         rows = conform(df, FACT_SCHEMA).withColumn(
             RUN_COLUMN, F.concat(F.lit("rewrite-"), F.date_format("ingested_at", "yyyyMMdd"))
         )
-        rows.repartition(RUN_COLUMN).write.mode("errorifexists").partitionBy(RUN_COLUMN).parquet(
+        rows.hint("rebalance", RUN_COLUMN).write.mode("errorifexists").partitionBy(RUN_COLUMN).parquet(
             self.path("indicator_data", f"gen={gen}")
         )
         return gen
 
     # -- versioned tables -----------------------------------------------------
     def write_version(self, table: str, df: DataFrame, token: str) -> str:
-        """Write ``df`` as a new version of ``table``.  Readers move to it once committed."""
-        path = self.path(table, f"version={token}")
-        df.write.mode("overwrite").parquet(path)
+        """Write ``df`` as a new version of ``table``.  Readers move to it once committed.
+
+        Every attempt has a folder of its own, numbered in order, so a failed
+        one leaves the version before it as it was.
+        """
+        taken = self._children(self.path(table), "version=")
+        number = int(taken[-1].partition("-")[0]) + 1 if taken else 0
+        path = self.path(table, f"version={number:08d}-{token}")
+        df.write.parquet(path)
         return path
 
     def current_version(self, table: str) -> str | None:
+        """The number and token of the version committed last."""
         versions = self._committed(self.path(table), "version=")
         return versions[-1] if versions else None
 

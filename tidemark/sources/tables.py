@@ -81,5 +81,8 @@ def attempts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetched(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows received by the current run's successful downloads, as text."""
-    return read_table(spark, folder, "fetched_rows")
+    """Rows received by the current run's successful downloads, as text; unknown columns are an error."""
+    found = spark.read.parquet(table_path(folder, "fetched_rows"))
+    if unknown := set(found.columns) - set(TABLE_SCHEMAS["fetched_rows"].fieldNames()):
+        raise ValueError(f"unknown columns in fetched_rows: {sorted(unknown)}")
+    return conform(found, TABLE_SCHEMAS["fetched_rows"])

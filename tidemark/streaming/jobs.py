@@ -160,7 +160,7 @@ def stream_error_log(store: Store, landing: str, run_ts, checkpoint: str, state_
     run_to_end(read_landing(spark, landing, ATTEMPT_SCHEMA, files_per_batch), step, checkpoint)
     current = state.current()
     if current is not None:
-        log(current.where((F.col("failed") == 1) & (F.col("ok") == 0)).select(*PAIR), "end")
+        log(current.where((F.col("failed") == 1) & (F.col("ok") == 0)).select(*PAIR), store.free_token("ingestion_errors", f"{token}-end").removeprefix(f"{token}-"))
     return store.errors().where(F.col("logged_at") == stamp)
 
 
