@@ -32,6 +32,15 @@ def test_equals_counting_all_windows(spark):
     assert check(docs, length=100) > 0
 
 
+def test_crowded_keys_are_counted_by_window(spark, monkeypatch):
+    monkeypatch.setattr(repeated_bytes, "CROWD_BYTES", 0)
+    rng = random.Random(8)
+    passage = prose(rng, 50)
+    between = [(i, f"{prose(rng, 60)} {passage} {prose(rng, 60)}") for i in range(100, 160)]
+    docs = odd_documents(spark).select("doc_id", "text")
+    assert check(docs.union(spark.createDataFrame(between, docs.schema)), length=100) > 60 * len(passage)
+
+
 def test_no_documents(spark):
     assert drop_repeated_bytes(empty_documents(spark)).count() == 0
 

@@ -8,6 +8,10 @@ the same key form a segment.  Keys that occur once are dropped.  Segments with
 a common key go to the same shard, equal ones only once, with their number.
 Each shard builds the suffix array of its segments by induced sorting, and
 windows that share 200 bytes with a neighbour in it are repeats.
+
+A passage that stands between ever new neighbours gives one key very many
+different segments.  Such a crowded key is not sorted in one task: its windows
+are hashed and counted one by one, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.staging import staged
@@ -28,6 +32,8 @@ from tidemark.session import ship_package
 #: Bytes of a block that is hashed; window starts that are worked on together; bytes of text that a
 #: suffix array is built over at a time, at least.
 BLOCK_BYTES, STARTS_AT_ONCE, SHARD_BYTES = 20, 2**19, 2**20
+#: Bytes of different segments with one key up to which they are sorted together.
+CROWD_BYTES = 2**21
 #: An odd factor of the rolling hash.
 FACTOR = 0x9E3779B97F4A7C15
 
@@ -80,12 +86,18 @@ def find_repeated_bytes(docs: DataFrame, id_col: str, text_col: str, length: int
     contents = staged(found.groupBy("key", "content").agg(
         F.count("*").alias("n"), F.max("blocks").alias("blocks"),
         F.min(F.struct("id", "text_key", "start", "size")).alias("place")), "contents")
-    several = contents.groupBy("key").agg(F.sum("blocks").alias("blocks")).where("blocks > 1").select("key")
+    several = staged(contents.groupBy("key").agg(F.sum("blocks").alias("blocks"), F.sum("place.size").alias("size"))
+                     .where("blocks > 1").select("key", (F.col("size") > CROWD_BYTES).alias("crowded")), "compared-keys")
     alone = contents.join(several, "key", "left_anti").select(
         "key", "content", F.lit(0).alias("from"), F.col("place.size").alias("to"))
-    compared = _texts(docs, id_col, text_col, contents.join(several, "key")).repartition("key").sortWithinPartitions("key")
-    repeats = staged(alone.union(compared.mapInPandas(
-        lambda batches: _compare(batches, length), "key long, content long, from int, to int")), "repeats")
+    sorted_together = contents.join(several.where("not crowded"), "key")
+    compared = _texts(docs, id_col, text_col, sorted_together).repartition("key").sortWithinPartitions("key")
+    parts = alone.union(compared.mapInPandas(
+        lambda batches: _compare(batches, length), "key long, content long, from int, to int"))
+    if not several.where("crowded").isEmpty():
+        crowded = contents.join(several.where("crowded"), "key")
+        parts = parts.union(_count_windows(_texts(docs, id_col, text_col, crowded), length))
+    repeats = staged(parts, "repeats")
     return (found.select("id", "text_key", "start", "key", "content").join(repeats, ["key", "content"])
             .groupBy("id", "text_key").agg(F.collect_list(F.struct(
                 (F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))).alias("spans")))
@@ -179,6 +191,27 @@ def _texts(docs: DataFrame, id_col: str, text_col: str, contents: DataFrame) ->
         F.substring("text", p["start"] + 1, p["size"]).alias("text")))))
 
 
+def _count_windows(texts: DataFrame, length: int) -> DataFrame:
+    """Repeated parts of segments, found by counting the hash of every window in them."""
+    hashes = F.pandas_udf(lambda texts: texts.map(lambda text: window_hashes(text, length)), "array<long>")
+    windows = staged(texts.select("key", "content", "n", hashes("text").alias("hashes")), "crowded-segments").select(
+        "key", "content", "n", F.posexplode("hashes").alias("from", "hash"))
+    place = F.struct("content", "from")  # a repeated row brings a place again, which is no repeat
+    again = staged(windows.groupBy("key", "hash").agg(F.min(place).alias("a"), F.max(place).alias("b"), F.max("n").alias("n"))
+                   .where("a != b or n > 1").select("key", "hash"), "repeated-windows")
+    run = F.col("from") - F.dense_rank().over(Window.partitionBy("key", "content").orderBy("from"))
+    return (windows.join(again, ["key", "hash"]).withColumn("run", run).groupBy("key", "content", "run")
+            .agg(F.min("from").alias("from"), (F.max("from") + length).alias("to")).drop("run"))
+
+
+def window_hashes(text: bytes, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes from each byte on."""
+    of_byte, powers, inverse = _hash_tables(STARTS_AT_ONCE + length)
+    sums = np.zeros(len(text) + 1, np.uint64)
+    np.cumsum(of_byte[np.frombuffer(text, np.uint8)] * powers[:len(text)], out=sums[1:])
+    return _mixed((sums[length:] - sums[:-length]) * inverse[:len(sums) - length]).view(np.int64)
+
+
 def _compare(batches: Iterable[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
     """Repeated parts of the segments, which come in order of their keys."""
     held: dict[tuple[int, int], tuple[int, bytes]] = {}
