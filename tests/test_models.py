@@ -20,7 +20,7 @@ def _brute_force_pairs(catalogue: pd.DataFrame, threshold: float) -> dict:
     for ind, text in zip(catalogue["indicator_id"], catalogue["definition"]):
         if ind is None or pd.isna(ind) or not isinstance(text, str):
             continue
-        words.setdefault(int(ind), set()).update(WORD.findall(text.lower()))
+        words.setdefault(int(ind), set()).update(WORD.findall(text.casefold()))
     words = {k: v for k, v in words.items() if v}
     out = {}
     for a, b in itertools.combinations(sorted(words), 2):
@@ -45,11 +45,11 @@ def test_similar_pairs_ignore_case_order_and_repeats(spark):
     # Made-up definitions: the same words in another order, case and with repeats.
     cat = spark.createDataFrame(
         [(1, "Rate of hospital admissions, per 100 000"), (2, "per 100 000: ADMISSIONS rate of hospital"),
-         (2, "hospital hospital"), (3, "Something else entirely"), (4, None)],
+         (2, "hospital hospital"), (3, "Something else entirely"), (4, None), (5, "Straße ΟΔΟΣ"), (6, "STRASSE οδος")],
         "indicator_id bigint, definition string",
     )
     rows = similarity.similar_pairs(cat, 0.8).collect()
-    assert [(r.id_a, r.id_b, r.similarity) for r in rows] == [(1, 2, 1.0)]
+    assert sorted((r.id_a, r.id_b, r.similarity) for r in rows) == [(1, 2, 1.0), (5, 6, 1.0)]
 
 
 def test_failure_risk_is_bounded_and_cross_fitted(spark):

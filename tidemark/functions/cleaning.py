@@ -33,3 +33,12 @@ def strict_cast(text: Column | str, data_type: T.DataType, label: str) -> Column
         text.isNotNull() & cast.isNull(),
         F.raise_error(F.concat(F.lit(f"cannot read {label} as {data_type.simpleString()}: "), text)),
     ).otherwise(cast)
+
+
+def case_folded(text: Column) -> Column:
+    """Text in which letters that differ only in case are equal, also where their number differs (``ß``, ``SS``).
+
+    The capital sigma is replaced first, since its lower case depends on where it stands in a word.
+    The dotless ``ı`` counts as an ``i``.
+    """
+    return F.lower(F.translate(F.upper(text), "Σ", "σ"))

@@ -15,6 +15,7 @@ number the result.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -207,29 +208,31 @@ def pair_status_board(
     catalogue: DataFrame, areas: DataFrame, availability: DataFrame, manifest: DataFrame,
     errors: DataFrame,
 ) -> DataFrame:
-    """One status line per known pair: listed, last load, last failure, and the three flags."""
-    listed = availability_pairs(availability).select(*PAIR).withColumn("listed", F.lit(True))
-    last = last_load_per_pair(manifest).select(
-        *PAIR, F.col("ingested_at").alias("last_load_at"), F.col("date_updated_local").alias("last_date")
-    )
-    failed = keys_present(errors).groupBy(*PAIR).agg(F.max("logged_at").alias("last_error_at"))
-    stale = stale_indicators(catalogue, manifest).withColumn("stale", F.lit(True))
-    mismatched = area_mismatch(manifest, areas).select(*PAIR).distinct().withColumn("mismatched", F.lit(True))
-    unresolved = unresolved_errors(errors, manifest).withColumn("unresolved", F.lit(True))
-
-    pairs = listed.select(*PAIR).unionByName(last.select(*PAIR)).unionByName(failed.select(*PAIR)).distinct()
-    board = (
-        pairs.join(listed, PAIR, "left")
-        .join(last, PAIR, "left")
-        .join(failed, PAIR, "left")
-        .join(stale, "indicator_id", "left")
-        .join(mismatched, PAIR, "left")
-        .join(unresolved, PAIR, "left")
-    )
+    """One status line per known pair: listed, last load, last failure, and the three flags.
+
+    Stored and failed pairs count as known if their area type is; a missing
+    indicator id is a value like any other.
+    """
+    known_area = F.col("area_id").isNotNull()
+    yes = F.lit(True)
+    found = [
+        availability_pairs(availability).select(*PAIR, yes.alias("listed")),
+        manifest.where(known_area).select(*PAIR).distinct(),
+        last_load_per_pair(manifest).select(
+            *PAIR, F.col("ingested_at").alias("last_load_at"), F.col("date_updated_local").alias("last_date")),
+        errors.where(known_area).select(*PAIR, F.col("logged_at").alias("last_error_at")),
+        area_mismatch(manifest, areas).select(*PAIR, yes.alias("mismatched")),
+        unresolved_errors(errors, manifest).select(*PAIR, yes.alias("unresolved")),
+    ]
+    columns = ("listed", "last_load_at", "last_date", "last_error_at", "mismatched", "unresolved")
+    board = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), found).groupBy(*PAIR).agg(
+        *[F.max(c).alias(c) for c in columns])
+    stale = stale_indicators(catalogue, manifest).select("indicator_id", yes.alias("stale"))
+
     def flag(c):
         return F.coalesce(F.col(c), F.lit(False)).alias(c)
 
-    return board.select(
+    return board.join(stale, "indicator_id", "left").select(
         *PAIR, flag("listed"), "last_load_at", "last_date", "last_error_at",
         flag("stale"), flag("mismatched"), flag("unresolved"),
     )

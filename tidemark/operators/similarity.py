@@ -4,7 +4,7 @@ An exact set-similarity join in three distributed steps, without comparing
 every pair of indicators:
 
 1. Words of each indicator (maximal runs of Unicode letters or digits,
-   lower-cased), and each word's document frequency.
+   case-folded), and each word's document frequency.
 2. Prefix filtering: order each word set rarest word first.  Two sets with
    Jaccard similarity at least ``t`` must share a word among the first
    ``n - ceil(t * n) + 1`` words of each, so candidates are the pairs that
@@ -21,13 +21,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.cleaning import case_folded
+
 # Letters or digits of any script.
 WORD_PATTERN = r"[\p{L}\p{N}]+"
 
 
 def definition_words(catalogue: DataFrame, column: str = "definition") -> DataFrame:
     """Distinct (indicator_id, word) over all of an indicator's catalogue rows."""
-    words = F.regexp_extract_all(F.lower(F.col(column)), F.lit(WORD_PATTERN), 0)
+    words = F.regexp_extract_all(case_folded(F.col(column)), F.lit(WORD_PATTERN), 0)
     return (
         catalogue.where(F.col("indicator_id").isNotNull())
         .select("indicator_id", F.explode(words).alias("word"))
