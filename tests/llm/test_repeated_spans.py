@@ -18,6 +18,24 @@ def plain_lines(docs, window=3):
             if key in gone else text for key, text in docs}
 
 
+def plain_sentences(docs, span=3, long_words=15):
+    """Go through all runs in order of id and place; drop those seen before."""
+    first, left = {}, {}
+    for key, text in docs:
+        cuts = [m.end() for m in re.finditer(r"\s+(?=\S)", text, re.ASCII)
+                if "\n" in m[0][-9:] or len(m[0]) <= 8 and text[:m.start()].endswith((".", "!", "?"))]
+        units = [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])]
+        written, gone = [(i, u.strip(" ")) for i, u in enumerate(units) if u.strip()], set()
+        for at in range(len(written)):
+            for k in range(1, min(span, len(written) - at) + 1):
+                part = written[at:at + k]
+                enough = k == span or sum(len(u.split()) for _, u in part) >= long_words
+                if enough and first.setdefault(tuple(u for _, u in part), (key, at)) != (key, at):
+                    gone.update(range(part[0][0], part[-1][0] + 1))
+        left[key] = "".join(u for i, u in enumerate(units) if i not in gone)
+    return left
+
+
 def test_lines_equal_a_plain_pass(spark):
     docs = odd_documents(spark).where("doc_id is not null").dropDuplicates(["doc_id"]).cache()
     rows = drop_repeated_lines(docs).collect()
@@ -41,3 +59,22 @@ def test_repeated_sentences_go_except_the_first(spark):
     assert got == {1: (rows[0][1], 0), 2: ("Other start. Other end.", 3), 3: (rows[2][1], 0), 4: (rows[3][1], 0),
                    5: ("Alone.", 1), 6: ("", 6), 7: (None, 0), 8: ("", 0)}
     assert not re.search("Another", got[2][0])
+
+
+def test_sentences_equal_a_plain_pass(spark):
+    docs = odd_documents(spark).where("doc_id is not null").dropDuplicates(["doc_id"]).cache()
+    texts = sorted((r.doc_id, r.text) for r in docs.collect() if r.text is not None)
+    for long_words in (5, 15, 30):
+        rows = drop_repeated_sentences(docs, long_words=long_words).collect()
+        assert {r.doc_id: r.text for r in rows if r.text is not None} == plain_sentences(texts, long_words=long_words)
+
+
+def test_a_passage_cut_in_mid_sentence_loses_its_whole_sentences(spark):
+    def words(name, n):
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    whole = words("whole", 18) + ". "
+    passage = f"{words('head', 20)}. {whole}{words('tail', 20)}"
+    rows = [(1, f"One says {passage} at first. Thanks for reading."), (2, f"Two writes {passage} later. Thanks for reading.")]
+    got = drop_repeated_sentences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: rows[1][1].replace(whole, "")}

@@ -45,12 +45,13 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def drop_repeated_sentences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                            span: int = 3, long_words: int = 50) -> DataFrame:
+                            span: int = 3, long_words: int = 15) -> DataFrame:
     """Drop sentences covered by a repeated run of sentences, except the run's first occurrence.
 
     A run is ``span`` neighbouring sentences, or fewer if they hold at least
-    ``long_words`` words, so that a long passage made of one or two sentences
-    is found too.  Sentences compare without the white space around them; what
+    ``long_words`` words.  A copied passage often starts and ends in
+    mid-sentence, with only one or two whole sentences inside; those are found
+    too, while short ones that anyone may write stay.  Sentences compare without the white space around them; what
     stays keeps its own white space.  Adds ``sentences_removed`` (a column of
     that name in the input is replaced).
     """
@@ -102,6 +103,8 @@ def _runs(docs: DataFrame, id_col: str, text_col: str, units: Column, span: int,
 
     Units without any visible character are skipped: a run goes from one
     written unit to the next, and its length counts the blank ones between.
+    With ``long_words``, a run is left out if shorter runs cover all of it:
+    they repeat wherever it does.
     """
     text = F.col(f"`{text_col}`")
     written = F.filter(
@@ -119,7 +122,11 @@ def _runs(docs: DataFrame, id_col: str, text_col: str, units: Column, span: int,
                 F.xxhash64(F.lit(k), *[u["a"] for u in own]).alias("h1"),
                 F.xxhash64(F.lit(k), *[u["b"] for u in own]).alias("h2"),
                 own[0]["i"].alias("start"), (own[-1]["i"] - own[0]["i"] + 1).alias("length"))
-            return row if k == span else F.when(sum((u["words"] for u in own), F.lit(0)) >= long_words, row)
+            if not long_words:
+                return row
+            words = sum((u["words"] for u in own), F.lit(0))
+            covered = words - F.greatest(own[0]["words"], own[-1]["words"]) >= long_words
+            return F.when(~covered if k == span else ~covered & (words >= long_words), row)
         return F.when(F.size("written") >= k, F.transform(
             F.sequence(F.lit(0), F.size("written") - k), at)).otherwise(F.array())
 
