@@ -9,7 +9,7 @@ def plain_lines(docs, window=3):
     """Go through all windows in order of id and place; drop those seen before."""
     first, gone = {}, {}
     for key, text in docs:
-        written = [(i, line.strip(" ")) for i, line in enumerate((text or "").split("\n")) if line.strip()]
+        written = [(i, line.strip()) for i, line in enumerate((text or "").split("\n")) if line.strip()]
         for at in range(len(written) - window + 1):
             part = written[at:at + window]
             if first.setdefault(tuple(line for _, line in part), (key, at)) != (key, at):
@@ -25,7 +25,7 @@ def plain_sentences(docs, span=3, long_words=15):
         cuts = [m.end() for m in re.finditer(r"\s+(?=\S)", text, re.ASCII)
                 if "\n" in m[0][-9:] or len(m[0]) <= 8 and text[:m.start()].endswith((".", "!", "?"))]
         units = [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])]
-        written, gone = [(i, u.strip(" ")) for i, u in enumerate(units) if u.strip()], set()
+        written, gone = [(i, u.strip()) for i, u in enumerate(units) if u.strip()], set()
         for at in range(len(written)):
             for k in range(1, min(span, len(written) - at) + 1):
                 part = written[at:at + k]
@@ -78,3 +78,15 @@ def test_a_passage_cut_in_mid_sentence_loses_its_whole_sentences(spark):
     rows = [(1, f"One says {passage} at first. Thanks for reading."), (2, f"Two writes {passage} later. Thanks for reading.")]
     got = drop_repeated_sentences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: rows[1][1].replace(whole, "")}
+
+
+def test_white_space_around_a_unit_does_not_matter(spark):
+    passage = "One sentence is here. Another one follows it! Is a third one there?"
+    rows = [(1, f"{passage} Then more."), (2, f"Second.\n{passage}\nThen other things."), (3, f"Third. {passage}"),
+            (4, f"Fourth. {passage}\r\n\tThen the end.")]
+    got = drop_repeated_sentences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {
+        1: rows[0][1], 2: "Second.\nThen other things.", 3: "Third. ", 4: "Fourth. Then the end."}
+    rows = [(1, "a\nb\nc\nd"), (2, "x\na\t\nb\r\n\u00a0c\ny")]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "x\ny"}

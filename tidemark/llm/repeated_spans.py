@@ -29,6 +29,9 @@ from tidemark.llm.staging import staged
 #: White space after which a new sentence starts: it follows a full stop, question or
 #: exclamation mark, or holds a line break.  The space stays with the sentence before it.
 SENTENCE_START = r"(?<=\s)(?<=[.!?]\s{1,8}|\n\s{0,8})(?=\S)"
+#: All white space of Unicode, and the separators among the control characters.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007"
+               "\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -107,11 +110,12 @@ def _runs(docs: DataFrame, id_col: str, text_col: str, units: Column, span: int,
     they repeat wherever it does.
     """
     text = F.col(f"`{text_col}`")
+    trimmed = F.transform(units, lambda u: F.trim(u, F.lit(WHITE_SPACE)))
     written = F.filter(
-        F.transform(units, lambda u, i: F.struct(
-            i.alias("i"), F.xxhash64(F.trim(u)).alias("a"), F.xxhash64(F.lit(1), F.trim(u)).alias("b"),
-            (F.size(F.split(F.trim(u), r"\s+")) if long_words else F.lit(0)).alias("words"),
-            u.rlike(r"\S").alias("written"))),
+        F.transform(trimmed, lambda u, i: F.struct(
+            i.alias("i"), F.xxhash64(u).alias("a"), F.xxhash64(F.lit(1), u).alias("b"),
+            (F.size(F.split(u, r"\s+")) if long_words else F.lit(0)).alias("words"),
+            (u != "").alias("written"))),
         lambda u: u.written)
 
     def run(k: int) -> Column:
