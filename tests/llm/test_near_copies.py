@@ -44,7 +44,15 @@ def test_groups_equal_comparing_all_pairs(spark):
     assert all(r.component_id == smallest[root[r.fingerprint]] for r in got)
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(smallest.values()))
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(smallest.values())
+
+
+def test_unlike_documents_without_an_id_of_their_own_stay(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in ("sea", "hill", "road", "lamp")]
+    rows = [(None, texts[0]), (None, texts[1]), (1, texts[1]), (2, texts[2]), (2, texts[3]), (2, texts[3]), (None, texts[0])]
+    kept = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted(
+        [(texts[0], None), (texts[1], 1), (texts[2], 2), (texts[3], 2)])
 
 
 def test_no_documents(spark):

@@ -61,13 +61,17 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
                      max_bits: int = 3) -> DataFrame:
-    """The documents without those that belong to a group whose smallest id is another one.
+    """One document of each group of near copies: the one with the smallest id.
 
-    Of several rows with the id that stays, one is kept.
+    Documents that share an id, or have none, are told apart by their text's
+    hash.  A null id stays only if its group has no other.  Of several rows with
+    the same id and text, one is kept.
     """
-    stay = (group_near_copies(docs, id_col, text_col, shingle, max_bits).select("component_id").distinct())
-    return (docs.join(stay, F.col(f"`{id_col}`").eqNullSafe(F.col("component_id")), "left_semi")
-            .dropDuplicates([id_col]))
+    own_id, text = F.col(f"`{id_col}`"), F.col(f"`{text_col}`")
+    key = F.struct(own_id.isNull().alias("no_id"), own_id.alias("id"), F.xxhash64(text).alias("text_key"))
+    stay = (group_near_copies(docs.select(key.alias("key"), text.alias("text")), "key", "text", shingle, max_bits)
+            .select("component_id").distinct())
+    return docs.join(stay, key.eqNullSafe(F.col("component_id")), "left_semi").dropDuplicates([id_col, text_col])
 
 
 def fingerprint_of(text: str, shingle: int = 3) -> int:
