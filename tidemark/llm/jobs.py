@@ -8,17 +8,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
-    main_text, near_copies, nearest, packing, piece_codec, quality, repeated_bytes, repeated_spans, url_rules)
+    filter_audit, license_notices, main_text, near_copies, nearest, packing, piece_codec, quality, repeated_bytes,
+    repeated_spans, spelling, url_rules)
 from tidemark.llm.staging import read_table
 
 #: (verdict, host, path) of the URL rules.
 URL_RULES = (
     ("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
     ("allow", "com", "/fr/"), ("block", "com", "/de/"))
+#: The licence notices whose exact places are counted.
+COUNTED_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
 
 
 def vocabulary(name: str) -> str:
@@ -91,3 +94,29 @@ def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash and the smallest id in its group of near copies."""
     groups = near_copies.group_near_copies(read_table(spark, folder, "documents").select("doc_id", "text"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of all documents, each with the common form that it is a variant of."""
+    return spelling.group_variants(spelling.words_of(read_table(spark, folder, "documents").select("doc_id", "text")))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters removes from each source, in every order of the filters."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
+    return filter_audit.audit_filters(docs, read_table(spark, folder, "labels"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names, and where the counted notices stand in it word for word."""
+    docs = license_notices.find_notices(read_table(spark, folder, "documents").select("doc_id", "text"))
+    exact = F.filter("matches", lambda m: (m["errors"] == 0) & m["notice"].isin(*COUNTED_NOTICES))
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+
+    return docs.withColumn("exact", exact).select(
+        "doc_id", "n_words", F.size("exact").cast("long").alias("n_base"),
+        F.array_min("exact.first_word").alias("first_word"), F.array_max("exact.first_word").alias("last_word"),
+        labels(F.col("exact")).alias("base_labels"), labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max("matches.similarity"), F.lit(0.0)).alias("score"))
