@@ -23,7 +23,7 @@ def plain_sentences(docs, span=3, long_words=15):
     first, left = {}, {}
     for key, text in docs:
         cuts = [m.end() for m in re.finditer(r"\s+(?=\S)", text, re.ASCII)
-                if "\n" in m[0][-9:] or len(m[0]) <= 8 and text[:m.start()].endswith((".", "!", "?"))]
+                if "\n" in m[0] or text[:m.start()].endswith((".", "!", "?"))]
         units = [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])]
         written, gone = [(i, u.strip()) for i, u in enumerate(units) if u.strip()], set()
         for at in range(len(written)):
@@ -90,3 +90,14 @@ def test_white_space_around_a_unit_does_not_matter(spark):
     rows = [(1, "a\nb\nc\nd"), (2, "x\na\t\nb\r\n\u00a0c\ny")]
     got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "x\ny"}
+
+
+def test_sentences_may_be_far_apart(spark):
+    same = "One two three four five six seven eight. "
+    more = "Nine ten eleven twelve thirteen fourteen fifteen sixteen. "
+    wide = [" " * 40, "\n" * 30, " " * 9 + "\n" + " " * 20_000]
+    texts = [(i, f"{same}{gap}{more}{gap}Only text {i} has this at its end, with more than enough words to be told apart.")
+             for i, gap in enumerate(wide)] + [(9, "\n" * 100_000 + "x")]
+    rows = drop_repeated_sentences(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in rows} == plain_sentences(texts)
+    assert [r.sentences_removed for r in sorted(rows, key=lambda r: r.doc_id)] == [0, 2, 2, 0]

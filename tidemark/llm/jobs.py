@@ -74,8 +74,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def pack_documents(docs: DataFrame) -> DataFrame:
     """The places of documents' pieces in training sequences, with a checksum of each piece's ids."""
     docs = docs.select("doc_id", "text")
-    pieces = packing.token_pieces(docs, vocabulary("byte_bpe_50k.tiktoken"))
-    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    return packing.pack(packing.token_pieces(docs, vocabulary("byte_bpe_50k.tiktoken"), checksum_only=True))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

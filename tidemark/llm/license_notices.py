@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from functools import cache
 from typing import NamedTuple
 
 import ahocorasick
@@ -21,6 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.staging import worker_table
 from tidemark.session import ship_package
 
 
@@ -118,12 +118,6 @@ class NoticeFinder:
         return match if match and set(notice.fixed.split()) <= set(match[0].split()) else None
 
 
-@cache
-def finder(notices: tuple[Notice, ...]) -> NoticeFinder:
-    """One prepared set of notices per Python worker."""
-    return NoticeFinder(notices)
-
-
 def find_notices(docs: DataFrame, text_col: str = "text", notices: Sequence[Notice] = NOTICES) -> DataFrame:
     """Add ``n_words`` and ``matches``: every notice in each text, with its place and number of errors.
 
@@ -142,7 +136,7 @@ def find_notices(docs: DataFrame, text_col: str = "text", notices: Sequence[Noti
 
     @F.pandas_udf(MATCHES)
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        search = finder(notices).find
+        search = worker_table(NoticeFinder, notices).find
         for texts in batches:
             yield pd.DataFrame([search(text) for text in texts], columns=["n_words", "matches"])
 

@@ -139,11 +139,12 @@ def _bit_counts(prints: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
 
 def plan_parts(n: int, ones: np.ndarray, both: np.ndarray, max_bits: int) -> list[tuple[list[int], int]]:
     """The bits of each part and its threshold, for the lowest expected cost."""
-    share = ones / max(n, 1)
+    n = max(n, 1)  # without any fingerprints, the fewest probes are still the cheapest
+    share = ones / n
     differs = 2 * share * (1 - share)  # how often two fingerprints differ in a bit
     spread = np.sqrt(share * (1 - share))
     with np.errstate(all="ignore"):
-        alike = np.nan_to_num(np.abs(both / max(n, 1) - np.outer(share, share)) / np.outer(spread, spread))
+        alike = np.nan_to_num(np.abs(both / n - np.outer(share, share)) / np.outer(spread, spread))
 
     def cost(bits: list[int], threshold: int) -> float:
         if threshold < 0:

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import base64
 import os
+import zlib
 from array import array
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -23,7 +23,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.staging import staged
+from tidemark.llm.staging import staged, worker_table
 from tidemark.session import ship_package
 
 #: How the byte-level vocabularies split text before merging.
@@ -63,21 +63,16 @@ class WordIds(dict):
         return self.encode(first) + b"".join(map(self.__getitem__, words))
 
 
-@cache
-def word_ids(path: str) -> WordIds:
-    """One table per Python worker and vocabulary."""
-    return WordIds(path)
-
-
 def token_pieces(docs: DataFrame, ranks_path: str, capacity: int = 2048, end_id: int = 0,
-                 text_col: str = "text") -> DataFrame:
+                 text_col: str = "text", checksum_only: bool = False) -> DataFrame:
     """Each document's token ids, then ``end_id``, in pieces of at most ``capacity`` ids.
 
     ``ranks_path`` is a byte-level vocabulary in tiktoken's rank format.  Only
     longer documents are cut: into pieces of ``capacity``, of which the first
     may be shorter.  One row per piece with the input's other columns and
     ``piece`` (from 0), ``start`` (ids of the document before it), ``length``
-    and ``ids`` (little-endian unsigned 32-bit numbers).  A null text counts as
+    and ``ids`` (little-endian unsigned 32-bit numbers).  With ``checksum_only``
+    there is ``ids_crc32`` instead, and no ids leave the Python workers.  A null text counts as
     empty and gives one piece with the end id.  Input columns with these four
     names are replaced.
     """
@@ -86,24 +81,23 @@ def token_pieces(docs: DataFrame, ranks_path: str, capacity: int = 2048, end_id:
     spark.sparkContext.addFile(ranks_path)
     name, end = os.path.basename(ranks_path), array("I", [end_id]).tobytes()
 
-    def cut(ids: bytes) -> list[bytes]:
+    ids_col, ids_type = ("ids_crc32", "long") if checksum_only else ("ids", "binary")
+
+    def cut(ids: bytes) -> list[tuple]:
         first = len(ids) % (4 * capacity) or 4 * capacity
-        return [ids[:first], *(ids[at:at + 4 * capacity] for at in range(first, len(ids), 4 * capacity))]
+        bounds = [0, *range(first, len(ids) + 1, 4 * capacity)]
+        return [(start // 4, (end - start) // 4, zlib.crc32(ids[start:end]) if checksum_only else ids[start:end])
+                for start, end in zip(bounds, bounds[1:])]
 
-    @F.pandas_udf("array<binary>")
+    @F.pandas_udf(f"array<struct<start: long, length: long, {ids_col}: {ids_type}>>")
     def tokenized(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table = word_ids(SparkFiles.get(name))
+        table = worker_table(WordIds, SparkFiles.get(name))
         for texts in batches:
             yield pd.Series([cut(table.encode_text(text or "") + end) for text in texts])
 
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("piece", "start", "length", "ids", text_col)]
-    length = (F.length("ids") / 4).cast("long")
-    return (
-        docs.select(*kept, tokenized(F.col(f"`{text_col}`")).alias("pieces"))
-        .select(*kept, F.length(F.get("pieces", F.lit(0))).alias("first"), F.posexplode("pieces").alias("piece", "ids"))
-        .select(*kept, "piece",
-                F.when(F.col("piece") == 0, 0).otherwise(F.col("first") / 4 + (F.col("piece") - 1) * capacity)
-                .cast("long").alias("start"), length.alias("length"), "ids"))
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("piece", "start", "length", ids_col, text_col)]
+    return (docs.select(*kept, F.posexplode(tokenized(F.col(f"`{text_col}`"))).alias("piece", "cut"))
+            .select(*kept, "piece", "cut.*"))
 
 
 def pack(pieces: DataFrame, capacity: int = 2048, length_col: str = "length") -> DataFrame:

@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
-from functools import cache
-from itertools import chain
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.staging import worker_table
 from tidemark.session import ship_package
 
 MARK = "▁"
 #: Distinct words after which a worker's table starts anew (this costs time only), and texts
 #: whose new words are segmented together.
-TABLE_SIZE, TEXTS_AT_ONCE = 400_000, 500
+TABLE_SIZE, TEXTS_AT_ONCE = 300_000, 500
 #: A word with the spaces before it. Only texts with runs of spaces need the pattern.
 MARKED_WORD = re.compile(" +[^ ]*")
 
@@ -37,7 +38,7 @@ class WordTable:
         probe = "a  b ﬁ Å "
         self.exact = (self.model.normalize(probe) == MARK + probe.replace(" ", MARK)
                       and not any(re.search(f"[^{MARK}]{MARK}", piece) for piece in pieces))
-        self.ids: dict[str, list[int]] = {}
+        self.ids: dict[str, bytes] = {}  # 32-bit numbers: a fifth of the memory of lists
 
     def split(self, text: str) -> list[str] | None:
         """The words of a text, each without one of its markers; null if it has to be encoded whole."""
@@ -48,28 +49,22 @@ class WordTable:
             return [word[1:] for word in MARKED_WORD.findall(marked)]
         return text.split(" ")
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids that the model's own encoder gives for each text."""
         return [ids for at in range(0, len(texts), TEXTS_AT_ONCE)
                 for ids in self._encode(texts[at:at + TEXTS_AT_ONCE])]
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [self.split(text) for text in texts]
         if len(self.ids) > TABLE_SIZE:
             self.ids.clear()
         new = list(set().union(*filter(None, split)).difference(self.ids))
-        self.ids.update(zip(new, self.model.encode(new, num_threads=1)))
-        return [self.model.encode(text) if words is None
-                else list(chain.from_iterable(map(self.ids.__getitem__, words)))
+        self.ids.update((word, array("i", ids).tobytes()) for word, ids in zip(new, self.model.encode(new, num_threads=1)))
+        return [np.array(self.model.encode(text), np.int32) if words is None
+                else np.frombuffer(b"".join(map(self.ids.__getitem__, words)), np.int32)
                 for text, words in zip(texts, split)]
 
 
-@cache
-def load_table(path: str) -> WordTable:
-    """One table per Python worker and model."""
-    return WordTable(path)
-
-
 def encode_documents(docs: DataFrame, model_path: str, text_col: str = "text", add_eos: bool = True) -> DataFrame:
     """Add ``ids`` (all token ids of the whole text) and ``decoded`` (the text the ids decode to).
 
@@ -85,11 +80,11 @@ def encode_documents(docs: DataFrame, model_path: str, text_col: str = "text", a
 
     @F.pandas_udf("ids array<int>, decoded string")
     def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        table = load_table(SparkFiles.get(name))
+        table = worker_table(WordTable, SparkFiles.get(name))
         end = [table.model.eos_id()] if add_eos else []
         for texts in batches:
-            ids = [i + end for i in table.encode([text or "" for text in texts])]
-            yield pd.DataFrame({"ids": ids, "decoded": [table.model.decode(i) for i in ids]})
+            ids = [np.append(i, end).astype(np.int32) for i in table.encode([text or "" for text in texts])]
+            yield pd.DataFrame({"ids": ids, "decoded": [table.model.decode(i.tolist()) for i in ids]})
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("ids", "decoded")]
     return docs.select(*kept, coded(F.col(f"`{text_col}`")).alias("coded")).select(*kept, "coded.*")

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import unicodedata
-from functools import cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.staging import staged
+from tidemark.llm.staging import staged, worker_table
 from tidemark.session import ship_package
 
 #: Frequent function words of English, German, French and Spanish. Every document is measured
@@ -35,10 +34,28 @@ COUNTS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_re
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                  min_words: int = 10, max_repeat_percent: int = 20, guard_chars: int = 200,
-                  guard_words: int = 100, max_char_distance: float = 0.1, char_allowance: float = 70,
-                  max_word_distance: float = 0.2, word_allowance: float = 12) -> DataFrame:
-    """One row per document with its counts and the verdict ``kept``.
+                  **limits: float) -> DataFrame:
+    """One row per document with its counts, distances and verdict (``limits``: see ``judged``).
+
+    The result has ``id_col``, ``lang_col``, the counts, the distances and the
+    two verdicts; other columns stay with the input.
+    """
+    found = judged(docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{lang_col}`").alias("lang"), F.col(f"`{text_col}`").alias("text")),
+                   "text", "lang", ["id", "lang"], **limits)
+    return found.select(F.col("row.id").alias(id_col), F.col("row.lang").alias(lang_col), "n_words", "word_chars", "n_symbols",
+                        "n_dup_lines", "n_repeat_words", "char_distance", "word_distance", "base_failed", "kept")
+
+
+def drop_poor_documents(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", **limits: float) -> DataFrame:
+    """The documents that ``judged`` keeps, with all their columns."""
+    return judged(docs, text_col, lang_col, docs.columns, **limits).where("kept").select("row.*")
+
+
+def judged(docs: DataFrame, text_col: str, lang_col: str, columns: list[str], min_words: int = 10,
+           max_repeat_percent: int = 20, guard_chars: int = 200, guard_words: int = 100, max_char_distance: float = 0.1,
+           char_allowance: float = 70, max_word_distance: float = 0.2, word_allowance: float = 12,
+           min_documents: int = 20) -> DataFrame:
+    """The given ``columns`` of every document as ``row``, with its counts and the verdict ``kept``.
 
     ``base_failed``: fewer than ``min_words`` words, or more than
     ``max_repeat_percent`` percent of them in five-word windows that occur
@@ -55,45 +72,44 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``guard_words`` words is too short for that histogram to tell anything, so
     it isn't judged by it.
 
+    A language with fewer than ``min_documents`` such documents can't say what
+    is usual.  Its texts are compared with those of all languages, by letters,
+    numbers and marks alone, and may be twice as far from them.
+
     A null or empty text has no words and fails.  A null language is a
-    language of its own.  The result has ``id_col``, ``lang_col``, the counts,
-    the distances and the two verdicts; other columns stay with the input.
+    language of its own.
     """
     ship_package(docs.sparkSession)
-    measured = staged(
-        docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{lang_col}`").alias("lang"),
-                    F.col(f"`{text_col}`").alias("text"))
-        .select("id", "lang", F.pandas_udf(measure_texts, COUNTS)("text").alias("m")).select("id", "lang", "m.*"), "quality-counts")
-    shares = measured.select(
-        "id", "lang", *[c for c in measured.columns if c not in ("id", "lang", "char_counts", "word_counts")],
-        _shares("char_counts").alias("chars"), _shares("word_counts").alias("words"))
-    usual = (
-        shares.where((F.col("n_chars") >= guard_chars) & (F.col("n_words") >= guard_words)).groupBy("lang").agg(
-            _typical("chars", N_CLASSES).alias("usual_chars"), _typical("words", N_COMMON + 1).alias("usual_words"))
-        .select(F.col("lang").alias("of_lang"), _shares("usual_chars").alias("usual_chars"),
-                _shares("usual_words").alias("usual_words")))
+    row = F.struct(*[F.col(f"`{c}`") for c in columns])
+    measured = staged(docs.select(row.alias("row"), F.col(f"`{lang_col}`").alias("own_lang"),
+                                  F.pandas_udf(measure_texts, COUNTS)(F.col(f"`{text_col}`")).alias("m")).select("row", "own_lang", "m.*"),
+                      "quality-counts")
+    shares = measured.withColumns({"chars": _shares("char_counts"), "words": _shares("word_counts")}).drop("char_counts", "word_counts")
+    languages = staged(
+        shares.where((F.col("n_chars") >= guard_chars) & (F.col("n_words") >= guard_words)).groupBy("own_lang").agg(
+            F.count("*").alias("n"), _typical("chars", N_CLASSES).alias("usual_chars"), _typical("words", N_COMMON + 1).alias("usual_words"))
+        .select(F.col("own_lang").alias("of_lang"), "n", _shares("usual_chars").alias("usual_chars"),
+                _shares("usual_words").alias("usual_words")), "languages")
+    all_languages = languages.select(F.array(*[
+        F.sum(F.col("n") * F.get("usual_chars", F.lit(i))) / F.sum("n") for i in range(N_CLASSES)])).scalar()
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     unlike = (
         ((F.col("n_chars") >= guard_chars) & (F.col("char_distance") > max_char_distance + char_allowance / F.col("n_chars")))
         | ((F.col("n_words") >= guard_words) & (F.col("word_distance") > max_word_distance + word_allowance / F.col("n_words"))))
     return (
-        shares.join(usual, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
-        .withColumn("char_distance", jensen_shannon(F.col("chars"), F.col("usual_chars")))
+        shares.join(languages.where(F.col("n") >= min_documents), F.col("own_lang").eqNullSafe(F.col("of_lang")), "left")
+        .withColumn("all_languages", all_languages)
+        .withColumn("char_distance", F.coalesce(jensen_shannon(F.col("chars"), F.col("usual_chars")),
+                                                jensen_shannon(_broad(F.col("chars")), _broad(F.col("all_languages"))) / 2))
         .withColumn("word_distance", jensen_shannon(F.col("words"), F.col("usual_words")))
         .withColumn("base_failed", failed)
-        .select(F.col("id").alias(id_col), F.col("lang").alias(lang_col), "n_words", "word_chars", "n_symbols",
-                "n_dup_lines", "n_repeat_words", "char_distance", "word_distance", "base_failed",
-                (~F.col("base_failed") & ~F.coalesce(unlike, F.lit(False))).alias("kept")))
+        .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(unlike, F.lit(False))))
 
 
-def drop_poor_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        lang_col: str = "lang") -> DataFrame:
-    """The documents that ``judge_quality`` keeps, with all their columns."""
-    row = F.struct(F.col(f"`{id_col}`").alias("id"), F.xxhash64(f"`{text_col}`").alias("text_key"))
-    judged = judge_quality(docs.select(row.alias("row"), F.col(f"`{text_col}`").alias("text"),
-                                       F.col(f"`{lang_col}`").alias("lang")), "row")
-    good = judged.where("kept").select("row").distinct()
-    return docs.join(good, row.eqNullSafe(good["row"]), "left_semi")
+def _broad(chars: Column) -> Column:
+    """Shares of letters and space, of numbers, and of marks: alike in all languages."""
+    return F.array(*[sum((F.get(chars, F.lit(i)) for i in classes), F.lit(0.0))
+                     for classes in ((LOWER, UPPER, LETTER, SPACE), (NUMBER,), (SENTENCE_MARK, OTHER_MARK))])
 
 
 def jensen_shannon(p: Column, q: Column) -> Column:
@@ -117,7 +133,6 @@ def _shares(counts: str) -> Column:
     return F.when(total > 0, F.transform(F.col(counts), lambda n: n / total))
 
 
-@cache
 def _class_of_char() -> np.ndarray:
     """The class of every code point."""
     by_category = {"Ll": LOWER, "Lu": UPPER, "Lt": UPPER, "L": LETTER, "M": LETTER, "N": NUMBER,
@@ -139,8 +154,8 @@ def measure(text: str) -> tuple:
     code: dict[bytes, int] = {}
     codes = np.fromiter((code.setdefault(w, len(code)) for w in words), np.int64, len(words))
     often = np.bincount(codes, minlength=1)
-    common = [int(often[code[w]]) if w in code else 0 for w in _COMMON_BYTES]
-    classes = np.bincount(_class_of_char()[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)],
+    common = [sum(int(often[code[w]]) for w in spellings if w in code) for spellings in _COMMON_BYTES]
+    classes = np.bincount(worker_table(_class_of_char)[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)],
                           minlength=N_CLASSES)
     lines = [line for line in raw.split(b"\n") if line and not line.isspace()]
     blanks = sum(raw.count(c) for c in (b" ", b"\t", b"\n", b"\v", b"\f", b"\r"))
@@ -148,7 +163,8 @@ def measure(text: str) -> tuple:
             repeated_words(codes, len(code)), len(text), classes.tolist(), [*common, len(words) - sum(common)])
 
 
-_COMMON_BYTES = [w.encode() for w in dict.fromkeys(COMMON_WORDS)]
+#: Each common word as it stands within a sentence and at its start.
+_COMMON_BYTES = [(w.encode(), w.capitalize().encode()) for w in dict.fromkeys(COMMON_WORDS)]
 
 
 def repeated_words(codes: np.ndarray, distinct: int, window: int = WINDOW) -> int:

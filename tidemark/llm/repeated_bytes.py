@@ -90,13 +90,12 @@ def find_repeated_bytes(docs: DataFrame, id_col: str, text_col: str, length: int
                      .where("blocks > 1").select("key", (F.col("size") > CROWD_BYTES).alias("crowded")), "compared-keys")
     alone = contents.join(several, "key", "left_anti").select(
         "key", "content", F.lit(0).alias("from"), F.col("place.size").alias("to"))
-    sorted_together = contents.join(several.where("not crowded"), "key")
-    compared = _texts(docs, id_col, text_col, sorted_together).repartition("key").sortWithinPartitions("key")
-    parts = alone.union(compared.mapInPandas(
+    compared = staged(_texts(docs, id_col, text_col, contents.join(several, "key")), "compared-segments")
+    sorted_together = compared.where("not crowded").drop("crowded").repartition("key").sortWithinPartitions("key")
+    parts = alone.union(sorted_together.mapInPandas(
         lambda batches: _compare(batches, length), "key long, content long, from int, to int"))
     if not several.where("crowded").isEmpty():
-        crowded = contents.join(several.where("crowded"), "key")
-        parts = parts.union(_count_windows(_texts(docs, id_col, text_col, crowded), length))
+        parts = parts.union(_count_windows(compared.where("crowded"), length))
     repeats = staged(parts, "repeats")
     return (found.select("id", "text_key", "start", "key", "content").join(repeats, ["key", "content"])
             .groupBy("id", "text_key").agg(F.collect_list(F.struct(
@@ -105,7 +104,7 @@ def find_repeated_bytes(docs: DataFrame, id_col: str, text_col: str, length: int
 
 def _keys(id_col: str, text_col: str) -> list[Column]:
     return [F.col(f"`{id_col}`").alias("id"),
-            F.hash(F.coalesce(F.col(f"`{text_col}`"), F.lit(""))).alias("text_key")]
+            F.xxhash64(F.coalesce(F.col(f"`{text_col}`"), F.lit(""))).alias("text_key")]
 
 
 def _segments(docs: DataFrame, id_col: str, text_col: str, length: int) -> DataFrame:
@@ -128,7 +127,7 @@ def _segments(docs: DataFrame, id_col: str, text_col: str, length: int) -> DataF
                     names=["id", "text_key", "start", "size", "blocks", "key", "content"])
 
     return rows.mapInArrow(
-        cut, f"id {rows.schema['id'].dataType.simpleString()}, text_key int, start int, size int, blocks int, key long, content long")
+        cut, f"id {rows.schema['id'].dataType.simpleString()}, text_key long, start int, size int, blocks int, key long, content long")
 
 
 @cache
@@ -183,11 +182,11 @@ def _cut_block(data: np.ndarray, offsets: np.ndarray, first: int, length: int) -
 def _texts(docs: DataFrame, id_col: str, text_col: str, contents: DataFrame) -> DataFrame:
     """Each content's text, read at one of its places."""
     wanted = contents.groupBy("place.id", "place.text_key").agg(
-        F.collect_list(F.struct("key", "content", "n", "place.start", "place.size")).alias("parts"))
+        F.collect_list(F.struct("key", "content", "n", "crowded", "place.start", "place.size")).alias("parts"))
     texts = docs.select(*_keys(id_col, text_col), F.col(f"`{text_col}`").cast("binary").alias("text"))
     on = texts["id"].eqNullSafe(wanted["id"]) & (texts["text_key"] == wanted["text_key"])
     return texts.join(wanted, on).select(F.inline(F.transform("parts", lambda p: F.struct(
-        p["key"].alias("key"), p["content"].alias("content"), p["n"].alias("n"),
+        p["key"].alias("key"), p["content"].alias("content"), p["n"].alias("n"), p["crowded"].alias("crowded"),
         F.substring("text", p["start"] + 1, p["size"]).alias("text")))))
 
 

@@ -21,14 +21,16 @@ Both operators share these rules:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.staging import staged
 
-#: White space after which a new sentence starts: it follows a full stop, question or
-#: exclamation mark, or holds a line break.  The space stays with the sentence before it.
-SENTENCE_START = r"(?<=\s)(?<=[.!?]\s{1,8}|\n\s{0,8})(?=\S)"
+#: A sentence, up to and with the white space that follows a full stop, question or exclamation
+#: mark, or that holds a line break; the last one ends with the text.
+SENTENCE = r"(?s).*?(?:[.!?]\s++|\n\s*+)|.+"
 #: All white space of Unicode, and the separators among the control characters.
 WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007"
                "\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
@@ -43,8 +45,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     whole.  Adds ``lines_removed``, the number of dropped lines (a column of
     that name in the input is replaced).
     """
-    units = F.split(F.col(text_col), "\n")
-    return _drop_repeated(docs, id_col, text_col, units, "\n", "lines_removed", window, None)
+    return _drop_repeated(docs, id_col, text_col, _lines, "\n", "lines_removed", window, None)
 
 
 def drop_repeated_sentences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -58,11 +59,18 @@ def drop_repeated_sentences(docs: DataFrame, id_col: str = "doc_id", text_col: s
     stays keeps its own white space.  Adds ``sentences_removed`` (a column of
     that name in the input is replaced).
     """
-    units = F.split(F.col(text_col), SENTENCE_START)
-    return _drop_repeated(docs, id_col, text_col, units, "", "sentences_removed", span, long_words)
+    return _drop_repeated(docs, id_col, text_col, _sentences, "", "sentences_removed", span, long_words)
+
+
+def _sentences(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(SENTENCE), F.lit(0))
+
 
+def _lines(text: Column) -> Column:
+    return F.split(text, "\n")
 
-def _drop_repeated(docs: DataFrame, id_col: str, text_col: str, units: Column, glue: str,
+
+def _drop_repeated(docs: DataFrame, id_col: str, text_col: str, units: Callable[[Column], Column], glue: str,
                    counter: str, span: int, long_words: int | None) -> DataFrame:
     runs = _runs(docs, id_col, text_col, units, span, long_words)
     repeated = staged(
@@ -70,9 +78,9 @@ def _drop_repeated(docs: DataFrame, id_col: str, text_col: str, units: Column, g
         .where("n > 1").drop("n"), "repeated-runs")
     covered = (
         runs.join(repeated, ["h1", "h2"]).where("place > first")
-        .groupBy("place.id", F.shiftright("place.at", 32).alias("text_key"))
+        .groupBy("place.id", "place.text_key")
         .agg(F.array_distinct(F.flatten(F.collect_set(F.sequence(
-            _position("place"), _position("place") + F.col("length") - 1)))).alias("covered"))
+            F.col("place.start"), F.col("place.start") + F.col("length") - 1)))).alias("covered"))
         .select(F.struct("id", "text_key").alias("covered_doc"), "covered"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     text = F.col(f"row.`{text_col}`")
@@ -80,11 +88,10 @@ def _drop_repeated(docs: DataFrame, id_col: str, text_col: str, units: Column, g
         covered,
         F.struct(F.col(f"row.`{id_col}`").alias("id"), _text_key(text).alias("text_key"))
         .eqNullSafe(F.col("covered_doc")), "left")
-    own_units = F.split(text, "\n") if glue else F.split(text, SENTENCE_START)
     left = F.array_except(F.sequence(F.lit(0), F.size("units") - 1), F.col("covered"))
     kept = F.array_join(F.transform(left, lambda i: F.get("units", i)), glue)
     return (
-        joined.withColumn("units", F.when(F.col("covered").isNotNull(), own_units))
+        joined.withColumn("units", F.when(F.col("covered").isNotNull(), units(text)))
         .select(
             *[F.when(F.col("covered").isNull(), text).otherwise(kept).alias(c) if c == text_col
               else F.col(f"row.`{c}`").alias(c) for c in docs.columns if c != counter],
@@ -92,15 +99,11 @@ def _drop_repeated(docs: DataFrame, id_col: str, text_col: str, units: Column, g
 
 
 def _text_key(text: Column) -> Column:
-    """31 bits of the text's hash: tells apart texts that share an id."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(7), text), 33)
-
-
-def _position(place: str) -> Column:
-    return F.col(f"{place}.at").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
+    """A hash of the text: tells apart texts that share an id."""
+    return F.xxhash64(F.lit(7), text)
 
 
-def _runs(docs: DataFrame, id_col: str, text_col: str, units: Column, span: int,
+def _runs(docs: DataFrame, id_col: str, text_col: str, units: Callable[[Column], Column], span: int,
           long_words: int | None) -> DataFrame:
     """One row per run: a 128-bit hash, its place (document id, text key and first unit), its length.
 
@@ -110,7 +113,7 @@ def _runs(docs: DataFrame, id_col: str, text_col: str, units: Column, span: int,
     they repeat wherever it does.
     """
     text = F.col(f"`{text_col}`")
-    trimmed = F.transform(units, lambda u: F.trim(u, F.lit(WHITE_SPACE)))
+    trimmed = F.transform(units(text), lambda u: F.trim(u, F.lit(WHITE_SPACE)))
     written = F.filter(
         F.transform(trimmed, lambda u, i: F.struct(
             i.alias("i"), F.xxhash64(u).alias("a"), F.xxhash64(F.lit(1), u).alias("b"),
@@ -139,5 +142,4 @@ def _runs(docs: DataFrame, id_col: str, text_col: str, units: Column, span: int,
     return (
         docs.select(F.col(f"`{id_col}`").alias("id"), _text_key(text).alias("text_key"), written.alias("written"))
         .select("id", "text_key", F.inline(found))
-        .select("h1", "h2", "length", F.struct(
-            "id", F.shiftleft("text_key", 32).bitwiseOR(F.col("start").cast("long")).alias("at")).alias("place")))
+        .select("h1", "h2", "length", F.struct("id", "text_key", "start").alias("place")))

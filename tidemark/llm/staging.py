@@ -3,9 +3,24 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import lru_cache
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+Table = TypeVar("Table")
+
+
+@lru_cache(maxsize=1)
+def worker_table(make: Callable[..., Table], *args) -> Table:
+    """``make(*args)``, once for all tasks that a Python worker runs in a row.
+
+    A worker holds one such table at a time: a step that asks for another one
+    drops the table of the step before it.
+    """
+    return make(*args)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a folder of tables."""
