@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from compare import data_dir
 from tidemark.operators import audit, history, loading, planning
 from tidemark.plans import refresh
-from tidemark.schemas import FACT_SCHEMA, PAIR
+from tidemark.schemas import AREA_META_SCHEMA, FACT_SCHEMA, PAIR
 from tidemark.sources import tables
 from tidemark.sources.store import Store
 
@@ -177,11 +177,14 @@ def test_failed_catalogue_write_keeps_the_old_rows(spark, scratch):
     assert [r.name for r in store.area_meta().collect()] == ["District"]  # the last write counts, not the latest run time
 
 
-def test_replacing_tables_empties_both(spark, scratch):
+def test_replacing_tables_empties_all(spark, scratch):
     store = Store(spark, scratch)
     store.define_tables()
     store.append_run("ingestion_errors", spark.createDataFrame(
         [(1, 2, "2026-01-01 00:00:00")], "indicator_id long, area_id long, logged_at string"), "x")
     assert store.errors().count() == 1
-    assert store.define_tables(replace=True) == ["indicator_data", "ingestion_errors"]
+    store.write_version("area_meta", tables.conform(spark.createDataFrame([(1,)], "area_id long"), AREA_META_SCHEMA), "x")
+    assert store.define_tables() == []
+    assert store.define_tables(replace=True) == ["indicator_data", "ingestion_error_log", "metadata_indicator", "metadata_area"]
+    assert store.area_meta().count() == store.indicator_meta().count() == 0
     assert store.errors().count() == store.facts().count() == 0

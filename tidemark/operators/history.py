@@ -112,6 +112,34 @@ def facts_as_of(facts: DataFrame, as_of) -> DataFrame:
     )
 
 
+def fact_validity(facts: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
+    """One row per fact and unbroken stretch of its pair's loads that hold it, with the time it was current.
+
+    A fact is a row without its publication date and load time; nulls equal
+    each other, and so do NaNs.  ``valid_from`` is the stretch's first load,
+    ``valid_to`` the pair's next load after it (null while it is current), and
+    ``n_loads`` its length.  Rows with a null key are left out.
+
+    Loads are numbered on the manifest.  The facts are then shuffled once, by
+    all their columns, so a hot pair spreads over all tasks; copies within a
+    load merge before the shuffle, and a group holds one entry per load.
+    """
+    from pyspark.sql import Window
+
+    manifest = load_manifest(facts) if manifest is None else manifest
+    order = Window.partitionBy(*PAIR).orderBy("ingested_at")
+    loads = keys_present(manifest).select(*PAIR, "ingested_at").distinct().select(
+        *PAIR, "ingested_at", F.row_number().over(order).alias("number"), F.lead("ingested_at").over(order).alias("next"))
+    columns = [c for c in FACT_COLUMNS if c not in ("date_updated_local", "ingested_at")]
+    held = facts.join(loads, [*PAIR, "ingested_at"]).groupBy(*columns).agg(
+        F.array_sort(F.collect_set(F.struct("number", "ingested_at", "next"))).alias("loads"))
+    numbered = held.select(*columns, F.posexplode("loads").alias("place", "load"))
+    return (numbered.groupBy(*columns, (F.col("load.number") - F.col("place")).alias("stretch"))
+            .agg(F.min("load.ingested_at").alias("valid_from"), F.max_by("load.next", "load.number").alias("valid_to"),
+                 F.count("*").alias("n_loads"))
+            .select(*PAIR, *[c for c in columns if c not in PAIR], "valid_from", "valid_to", "n_loads"))
+
+
 def _flag_latest(manifest: DataFrame) -> DataFrame:
     """Manifest rows with ``is_latest`` and the load time kept only for latest rows."""
     last = last_load_per_pair(manifest).select(*PAIR, F.col("ingested_at").alias("_last"))

@@ -32,6 +32,11 @@ def latest_facts(spark: SparkSession, folder: str) -> DataFrame:
     return history.latest_facts(tables.facts(spark, folder))
 
 
+def fact_validity_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored fact with the time spans in which it was current."""
+    return history.fact_validity(tables.facts(spark, folder))
+
+
 def facts_as_of(spark: SparkSession, folder: str, as_of: str = "2026-06-30 00:00:00") -> DataFrame:
     """What the store held as current at ``as_of``."""
     return history.facts_as_of(tables.facts(spark, folder), as_of)

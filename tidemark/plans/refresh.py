@@ -8,7 +8,7 @@ running it again.
 
 Order of a refresh (``incremental_refresh``):
 
-1. define the tables if absent;
+1. define the tables and views if absent;
 2. replace the indicator and area catalogues (new versions, then readers move);
 3. plan the work list and per-pair outcomes and *stage* them under the run,
    before anything else is written, because appending facts changes what
@@ -73,10 +73,10 @@ def append_run_facts(store: Store, fetched: DataFrame, catalogue: DataFrame, run
     stamp = F.lit(run_ts).cast("timestamp_ntz")
     added = loading.prepared_pair_counts(prepared)
     earlier = (
-        history.keys_present(store.facts())
+        history.keys_present(store.manifest())
         .where(F.col("ingested_at") != stamp)
         .groupBy(*PAIR)
-        .agg(F.count(F.lit(1)).alias("_before"))
+        .agg(F.sum("n_rows").alias("_before"))
     )
     return added.join(earlier, PAIR, "left").select(
         *PAIR, "n_rows", stamp.alias("ingested_at"),
@@ -108,7 +108,7 @@ def plan_run(
         return store.spark.read.parquet(path)
 
     spark = store.spark
-    manifest = history.materialize(history.load_manifest(store.facts()))
+    manifest = store.manifest()
     work = planning.target_pairs(catalogue_feed, areas, availability, manifest, store.errors())
     if limit:
         work = planning.limit_whole_indicators(work, limit)
@@ -197,7 +197,7 @@ def live_refresh(
     store.define_tables()
     refresh_indicator_catalogue(store, catalogue_feed, run_ts)
     areas = refresh_area_catalogue(store, area_feed, run_ts)
-    manifest = history.materialize(history.load_manifest(store.facts()))
+    manifest = store.manifest()
     work = planning.target_pairs(catalogue_feed, areas, availability, manifest, store.errors())
     if limit:
         work = planning.limit_whole_indicators(work, limit)
@@ -281,7 +281,7 @@ def retain_recent_loads(store: Store, k: int) -> DataFrame:
     from pyspark.sql import Window
 
     facts = store.facts()
-    loads = history.pair_loads(history.load_manifest(facts)).select(*PAIR, "ingested_at")
+    loads = history.pair_loads(store.manifest()).select(*PAIR, "ingested_at")
     ranked = loads.withColumn(
         "_rank", F.row_number().over(Window.partitionBy(*PAIR).orderBy(F.col("ingested_at").desc()))
     )
@@ -297,7 +297,7 @@ def retain_recent_loads(store: Store, k: int) -> DataFrame:
     )
     report_path = store.path("_upkeep", "retain_recent_loads", f"gen={store._next_generation("indicator_data")}")
     report.write.mode("overwrite").parquet(report_path)
-    store.rewrite_facts(tagged.where("_keep").select(*FACT_COLUMNS))
+    store.rewrite({"indicator_data": tagged.where("_keep").select(*FACT_COLUMNS)})
     tagged.unpersist()
     return store.spark.read.parquet(report_path)
 
@@ -307,7 +307,7 @@ def dedupe_history(store: Store) -> DataFrame:
     facts = store.facts()
     report_path = store.path("_upkeep", "dedupe_history", f"gen={store._next_generation("indicator_data")}")
     dedupe_counts(facts).write.mode("overwrite").parquet(report_path)
-    store.rewrite_facts(facts.dropDuplicates(FACT_COLUMNS))
+    store.rewrite({"indicator_data": facts.dropDuplicates(FACT_COLUMNS)})
     return store.spark.read.parquet(report_path)
 
 
@@ -357,38 +357,84 @@ def backfill_area_id(store: Store, areas: DataFrame) -> DataFrame:
             for c in FACT_COLUMNS
         ]
     )
-    store.rewrite_facts(repaired)
+    store.rewrite({"indicator_data": repaired})
     return report
 
 
 def define_store_tables(store: Store, replace: bool = False) -> DataFrame:
-    """Create the fact and error tables if absent, and register the two monitoring views.
+    """Define the store's four tables and two monitoring views if absent, and name them in this session.
 
+    The definitions stay with the store (``Store.objects``), so a later session
+    finds them without this call; here they become temporary views too.
     Returns one row per table or view with whether this call created it.
     """
-    created = set(store.define_tables(replace))
-    spark = store.spark
-    facts = store.facts()
-    manifest = history.load_manifest(facts)
-    history.update_log(manifest).createOrReplaceTempView("update_log")
-    from tidemark.operators.audit import area_mismatch
-
-    area_mismatch(manifest, store.area_meta()).createOrReplaceTempView("area_mismatch")
-    facts.createOrReplaceTempView("indicator_data")
-    store.errors().createOrReplaceTempView("ingestion_errors")
-    store.indicator_meta().createOrReplaceTempView("indicator_meta")
-    store.area_meta().createOrReplaceTempView("area_meta")
-    rows = [
-        ("indicator_data", "table", "indicator_data" in created,
-         "Fact history: one full copy of a pair's rows per load, stamped with its load time"),
-        ("ingestion_errors", "table", "ingestion_errors" in created,
-         "Pairs whose downloads failed twice, with the run's load time"),
-        ("indicator_meta", "table", False, "Indicator catalogue, replaced by each refresh"),
-        ("area_meta", "table", False, "Area-type catalogue, replaced by each refresh"),
-        ("update_log", "view", True, "Loaded versions of each pair, latest load flagged"),
-        ("area_mismatch", "view", True, "Pairs stored under an outdated area-type label; should be empty"),
-    ]
-    return spark.createDataFrame(rows, "name string, kind string, created boolean, comment string")
+    created = store.define_tables(replace)
+    for name in store.objects():
+        store.read(name).createOrReplaceTempView(name)
+    rows = [(name, found["kind"], name in created, found["comment"]) for name, found in store.objects().items()]
+    return store.spark.createDataFrame(rows, "name string, kind string, created boolean, comment string")
+
+
+def undo_run(store: Store, from_ts=None, to_ts=None) -> DataFrame:
+    """Take back what was loaded and logged from ``from_ts`` to ``to_ts``, so that each pair's load before it is current again.
+
+    By default this is the newest run (see ``history.load_runs``).  Facts and
+    errors are rewritten without the undone rows and change in one commit, so a
+    failed undo leaves both as they were.  Returns one row per pair with undone
+    rows; undoing the same range again removes nothing.
+    """
+    manifest = store.manifest()
+    if from_ts is None or to_ts is None:
+        last = history.load_runs(manifest).orderBy(F.col("run_start").desc()).first()
+        if last is None:
+            from_ts = to_ts = "1970-01-01 00:00:00"
+        else:
+            from_ts, to_ts = from_ts or last.run_start, to_ts or last.run_end
+    start, end = (F.lit(t).cast("timestamp_ntz") for t in (from_ts, to_ts))
+
+    def undone(time: str):
+        return F.coalesce(F.col(time).between(start, end), F.lit(False))
+
+    none = F.lit(0).cast("long")
+    rows = manifest.select(*PAIR, F.when(undone("ingested_at"), F.col("n_rows")).otherwise(0).alias("facts"), none.alias("errors"),
+                           F.when(~undone("ingested_at"), F.col("ingested_at")).alias("left_at")).union(
+        store.errors().where(undone("logged_at")).select(*PAIR, none, none + 1, F.lit(None).cast("timestamp_ntz")))
+    report_path = store.path("_upkeep", "undo_run", f"gen={store._next_generation("indicator_data")}")
+    rows.groupBy(*PAIR).agg(F.sum("facts").alias("removed_facts"), F.sum("errors").alias("removed_errors"),
+                            F.max("left_at").alias("current_at")).where("removed_facts + removed_errors > 0").write.mode("overwrite").parquet(report_path)
+    report = store.spark.read.parquet(report_path)
+    if not report.isEmpty():
+        store.rewrite({"ingestion_errors": store.rows("ingestion_errors").where(~undone("logged_at")),
+                       "indicator_data": store.rows("indicator_data").where(~undone("ingested_at"))})
+    return report
+
+
+def hold_back_shrunken_downloads(store: Store, attempts: DataFrame, fetched: DataFrame, catalogue: DataFrame, run_ts,
+                                 min_share: float = 0.5) -> DataFrame:
+    """Load one run's downloads, except those with fewer than ``min_share`` times the rows of the pair's last load.
+
+    Held pairs keep their last load; their rows go to the store's
+    ``quarantined_data``.  The rows are prepared once and routed by pair, so each lands in
+    exactly one of the two tables.  One row per successfully downloaded pair;
+    running it again with the same ``run_ts`` adds nothing.
+    """
+    token = run_token(run_ts)
+    path = store.staged(token, "checked")
+    if not store.exists(f"{path}/_SUCCESS"):
+        loading.prepare_batch(fetched, catalogue, run_ts).write.mode("overwrite").parquet(path)
+    prepared = store.spark.read.parquet(path)
+    before = history.last_load_per_pair(store.manifest().where(F.col("ingested_at") < F.lit(run_ts).cast("timestamp_ntz")))
+    new, old = F.coalesce("_new", F.lit(0)), F.col("last_rows")
+    report = (
+        attempts.where("succeeded").select(*PAIR).distinct()
+        .join(loading.prepared_pair_counts(prepared).withColumnRenamed("n_rows", "_new"), PAIR, "left")
+        .join(before.select(*PAIR, "last_rows"), PAIR, "left")
+        .select(*PAIR, old.alias("previous_rows"), new.cast("long").alias("new_rows"), F.coalesce(new < old * min_share, F.lit(False)).alias("held")))
+    routed = prepared.join(report.select(F.col("indicator_id").alias("req_indicator_id"), "area_id", "held"), ["req_indicator_id", "area_id"])
+    store.define_quarantine()
+    for table, chosen in (("quarantined_data", routed.where("held")), ("indicator_data", routed.where("not held"))):
+        _append_once(store, table, chosen.select(*FACT_COLUMNS, "req_indicator_id"), run_ts, pair_cols=["req_indicator_id", "area_id"])
+    return report
 
 
 def pairs_of(df: DataFrame, columns: Iterable[str] = PAIR) -> DataFrame:
