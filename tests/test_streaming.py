@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from compare import data_dir
 from tidemark.operators import audit, history, loading
+from tidemark.schemas import ATTEMPT_SCHEMA
 from tidemark.sources import tables
 from tidemark.sources.store import Store
 from tidemark.streaming import jobs
@@ -78,3 +79,32 @@ def test_error_log_stream_equals_batch(spark, tmp_path):
     landing = _land(tables.attempts(spark, folder), str(tmp_path / "attempts"), 4)
     logged = jobs.stream_error_log(store, landing, RUN_TS, str(tmp_path / "c"), str(tmp_path / "s"))
     _same(logged, loading.error_rows(tables.attempts(spark, folder), RUN_TS))
+
+
+def test_a_restart_repeats_nothing_and_takes_in_late_rows(spark, tmp_path):
+    facts = tables.facts(spark, data_dir(SCALE)).cache()
+    folders = [str(tmp_path / name) for name in ("landing", "checkpoint", "state")]
+    early = facts.where(F.xxhash64("area_code") % 2 == 0)
+    _land(early, folders[0], 3)
+    args = (spark, folders[0], folders[1], folders[2])
+    first = jobs.stream_pair_state(*args).collect()
+    batches = sorted(p.name for p in (tmp_path / "state").iterdir())
+    assert sorted(jobs.stream_pair_state(*args).collect()) == sorted(first)
+    assert sorted(p.name for p in (tmp_path / "state").iterdir()) == batches
+    facts.exceptAll(early).limit(5).write.mode("append").parquet(folders[0])
+    jobs.stream_pair_state(*args)
+    changed = spark.read.parquet(f"{folders[2]}/{max(p.name for p in (tmp_path / 'state').iterdir())}")
+    assert 0 < changed.count() <= 5  # only the changed groups are written
+
+
+def test_error_log_stream_logs_each_pair_once(spark, tmp_path):
+    at = "2027-01-04 10:00:00"
+    first = [(1, 1, 1, False), (1, 2, 1, False), (1, 3, 2, False), (1, 4, 1, True)]  # made-up attempts
+    later = [(1, 1, 2, False), (1, 2, 2, True), (1, 3, 1, False)]
+    store, args = Store(spark, str(tmp_path / "store")), [str(tmp_path / n) for n in ("landing", "checkpoint", "state")]
+    frame = spark.createDataFrame(first + later, "indicator_id long, area_id long, attempt int, succeeded boolean")
+    whole = tables.conform(frame.withColumn("attempted_at", F.lit(at).cast("timestamp_ntz")), ATTEMPT_SCHEMA)
+    whole.repartition(3).write.parquet(args[0])
+    for _ in range(2):
+        logged = jobs.stream_error_log(store, args[0], RUN_TS, args[1], args[2])
+        assert sorted(r.area_id for r in logged.collect()) == [1, 3]

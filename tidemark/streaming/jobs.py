@@ -10,11 +10,10 @@ Two patterns are used:
   whose state makes a row repeated across batches appear once.  Each micro-
   batch is appended as its own run partition, named by the batch id, so a
   batch replayed after a restart replaces itself instead of adding copies.
-* The monitoring jobs keep an *updatable state table*: every micro-batch is
-  pre-aggregated, merged with the previous state version and written as a
-  new version named by the batch id.  The merges are associative (sums,
-  maxima, minima), so arrival order and lateness do not matter, and a
-  replayed batch finds its version already written and does nothing.
+* The monitoring jobs are streaming aggregations, whose state Spark keeps.
+  Each micro-batch writes the groups that it changed, named by the batch id, and
+  a group's newest row counts.  Sums, maxima and minima don't depend on arrival
+  order, however late a row is, and a replayed batch replaces its own rows.
 
 Progress is saved in each query's checkpoint location; restarting a query
 with the same location continues where it stopped.
@@ -40,9 +39,12 @@ def read_landing(spark: SparkSession, folder: str, schema: T.StructType, files_p
 
 
 def run_to_end(df: DataFrame, sink: Callable, checkpoint: str) -> None:
-    """Process everything available now through ``sink`` (a foreachBatch function), then stop."""
+    """Process everything available now through ``sink`` (a foreachBatch function), then stop.
+
+    An aggregation passes on the groups that changed in a batch.
+    """
     query = (
-        df.writeStream.foreachBatch(sink)
+        df.writeStream.outputMode("update").foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -50,39 +52,30 @@ def run_to_end(df: DataFrame, sink: Callable, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-class StateTable:
-    """A keyed aggregate kept as versioned Parquet, one version per micro-batch.
+class ResultTable:
+    """The newest row of each group of a streaming aggregation, kept as the changes of each micro-batch."""
 
-    ``partial`` pre-aggregates a batch; ``merge`` re-aggregates the union of
-    the previous state and the batch's partial state with the same keys.
-    """
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: T.StructType):
+        self.spark, self.path, self.keys, self.schema = spark, path.rstrip("/"), keys, schema
+
+    def update(self, changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id:012d}")
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str],
-                 partial: Callable[[DataFrame], DataFrame], merge: list):
-        self.spark, self.path, self.keys = spark, path.rstrip("/"), keys
-        self.partial, self.merge = partial, merge
-        self._store = Store(spark, self.path)
-
-    def _versions(self) -> list[str]:
-        return self._store._committed(self.path, "batch=")
-
-    def current(self, schema: T.StructType | None = None) -> DataFrame | None:
-        versions = self._versions()
-        if not versions:
-            return None
-        return self.spark.read.parquet(f"{self.path}/batch={versions[-1]}")
-
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        name = f"{batch_id:012d}"
-        if name in self._versions():
-            return
-        earlier = [v for v in self._versions() if v < name]
-        part = self.partial(batch)
-        if earlier:
-            previous = self.spark.read.parquet(f"{self.path}/batch={earlier[-1]}")
-            part = previous.unionByName(part)
-        merged = part.groupBy(*self.keys).agg(*self.merge)
-        merged.write.mode("overwrite").parquet(f"{self.path}/batch={name}")
+    def current(self) -> DataFrame:
+        if not Store(self.spark, self.path).exists(self.path):
+            return self.spark.createDataFrame([], self.schema)
+        values = [c for c in self.schema.fieldNames() if c not in self.keys]
+        rows = self.spark.read.schema(T.StructType([*self.schema, T.StructField("batch", T.LongType())])).parquet(self.path)
+        return (rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch").alias("newest"))
+                .select(*self.keys, "newest.*"))
+
+
+def keep_groups(rows: DataFrame, keys: list[str], aggregates: list, path: str, checkpoint: str) -> DataFrame:
+    """Aggregate a stream by ``keys`` to its end; return the newest row of each group."""
+    groups = rows.groupBy(*keys).agg(*aggregates)
+    results = ResultTable(rows.sparkSession, path, keys, groups.schema)
+    run_to_end(groups, results.update, checkpoint)
+    return results.current()
 
 
 # -- loading -----------------------------------------------------------------
@@ -135,15 +128,9 @@ def stream_error_log(store: Store, landing: str, run_ts, checkpoint: str, state_
     """
     spark = store.spark
     store.define_tables()
-    state = StateTable(
-        spark, state_path, PAIR,
-        partial=lambda b: b.groupBy(*PAIR).agg(
-            F.max(F.col("succeeded").cast("int")).alias("ok"),
-            F.max((~F.col("succeeded")).cast("int")).alias("failed"),
-            F.max(((F.col("attempt") >= 2) & ~F.col("succeeded")).cast("int")).alias("final_failed"),
-        ),
-        merge=[F.max("ok").alias("ok"), F.max("failed").alias("failed"), F.max("final_failed").alias("final_failed")],
-    )
+    pairs = read_landing(spark, landing, ATTEMPT_SCHEMA, files_per_batch).groupBy(*PAIR).agg(
+        F.max("succeeded").alias("ok"), F.max((F.col("attempt") >= 2) & ~F.col("succeeded")).alias("final_failed"))
+    state = ResultTable(spark, state_path, PAIR, pairs.schema)
     token = run_token(run_ts)
     stamp = F.lit(run_ts).cast("timestamp_ntz")
 
@@ -152,15 +139,13 @@ def stream_error_log(store: Store, landing: str, run_ts, checkpoint: str, state_
         todo = pairs.join(logged, PAIR, "left_anti").withColumn("logged_at", stamp)
         store.append_run("ingestion_errors", todo, f"{token}-{suffix}")
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        state.update(batch, batch_id)
-        current = state.current()
-        log(current.where((F.col("final_failed") == 1) & (F.col("ok") == 0)).select(*PAIR), f"b{batch_id:09d}")
+    def step(changed: DataFrame, batch_id: int) -> None:
+        state.update(changed, batch_id)
+        log(changed.where("final_failed and not ok").select(*PAIR), f"b{batch_id:09d}")
 
-    run_to_end(read_landing(spark, landing, ATTEMPT_SCHEMA, files_per_batch), step, checkpoint)
-    current = state.current()
-    if current is not None:
-        log(current.where((F.col("failed") == 1) & (F.col("ok") == 0)).select(*PAIR), store.free_token("ingestion_errors", f"{token}-end").removeprefix(f"{token}-"))
+    run_to_end(pairs, step, checkpoint)
+    log(state.current().where("not ok").select(*PAIR),
+        store.free_token("ingestion_errors", f"{token}-end").removeprefix(f"{token}-"))
     return store.errors().where(F.col("logged_at") == stamp)
 
 
@@ -169,13 +154,8 @@ def stream_error_log(store: Store, landing: str, run_ts, checkpoint: str, state_
 def stream_daily_load_counts(spark: SparkSession, landing: str, checkpoint: str, state_path: str,
                              files_per_batch: int = 1) -> DataFrame:
     """Loads, pairs and rows per day of load time, updated as late rows land."""
-    state = StateTable(
-        spark, state_path, [*PAIR, "ingested_at"],
-        partial=lambda b: b.groupBy(*PAIR, "ingested_at").agg(F.count(F.lit(1)).alias("n_rows")),
-        merge=[F.sum("n_rows").alias("n_rows")],
-    )
-    run_to_end(read_landing(spark, landing, FACT_SCHEMA, files_per_batch), state.update, checkpoint)
-    loads = state.current()
+    loads = keep_groups(read_landing(spark, landing, FACT_SCHEMA, files_per_batch), [*PAIR, "ingested_at"],
+                        [F.count(F.lit(1)).alias("n_rows")], state_path, checkpoint)
     return loads.groupBy(F.to_date("ingested_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_loads"),
         F.count_distinct(F.when(F.col("area_id").isNotNull(), F.struct(*PAIR))).alias("n_pairs"),
@@ -186,15 +166,11 @@ def stream_daily_load_counts(spark: SparkSession, landing: str, checkpoint: str,
 def stream_pair_state(spark: SparkSession, landing: str, checkpoint: str, state_path: str,
                       files_per_batch: int = 1) -> DataFrame:
     """Each pair's latest load, its date and rows, and its number of loads, as facts land."""
-    state = StateTable(
-        spark, state_path, [*PAIR, "ingested_at"],
-        partial=lambda b: history.keys_present(b).groupBy(*PAIR, "ingested_at").agg(
-            F.count(F.lit(1)).alias("n_rows"), F.max("date_updated_local").alias("date_updated_local")
-        ),
-        merge=[F.sum("n_rows").alias("n_rows"), F.max("date_updated_local").alias("date_updated_local")],
-    )
-    run_to_end(read_landing(spark, landing, FACT_SCHEMA, files_per_batch), state.update, checkpoint)
-    return state.current().groupBy(*PAIR).agg(
+    rows = history.keys_present(read_landing(spark, landing, FACT_SCHEMA, files_per_batch))
+    loads = keep_groups(rows, [*PAIR, "ingested_at"],
+                        [F.count(F.lit(1)).alias("n_rows"), F.max("date_updated_local").alias("date_updated_local")],
+                        state_path, checkpoint)
+    return loads.groupBy(*PAIR).agg(
         F.max("ingested_at").alias("ingested_at"),
         F.max_by("date_updated_local", "ingested_at").alias("date_updated_local"),
         F.max_by("n_rows", "ingested_at").alias("n_rows"),
@@ -205,51 +181,26 @@ def stream_pair_state(spark: SparkSession, landing: str, checkpoint: str, state_
 def stream_unresolved_errors(spark: SparkSession, error_landing: str, fact_landing: str,
                              checkpoint: str, state_path: str, files_per_batch: int = 1) -> DataFrame:
     """Pairs whose newest error is at or after their newest load, kept current as both land."""
-    errors = StateTable(
-        spark, f"{state_path}/errors", PAIR,
-        partial=lambda b: history.keys_present(b).groupBy(*PAIR).agg(F.max("logged_at").alias("last_error")),
-        merge=[F.max("last_error").alias("last_error")],
-    )
-    loads = StateTable(
-        spark, f"{state_path}/loads", PAIR,
-        partial=lambda b: history.keys_present(b).groupBy(*PAIR).agg(F.max("ingested_at").alias("last_load")),
-        merge=[F.max("last_load").alias("last_load")],
-    )
-    run_to_end(read_landing(spark, error_landing, ERROR_SCHEMA, files_per_batch), errors.update, f"{checkpoint}/errors")
-    run_to_end(read_landing(spark, fact_landing, FACT_SCHEMA, files_per_batch), loads.update, f"{checkpoint}/loads")
-    e, l_ = errors.current(), loads.current()
-    if e is None or l_ is None:
-        return spark.createDataFrame([], "indicator_id bigint, area_id bigint")
-    return e.join(l_, PAIR).where(F.col("last_error") >= F.col("last_load")).select(*PAIR)
+    def newest(landing: str, schema: T.StructType, time: str, name: str) -> DataFrame:
+        rows = history.keys_present(read_landing(spark, landing, schema, files_per_batch))
+        return keep_groups(rows, PAIR, [F.max(time).alias(name)], f"{state_path}/{name}", f"{checkpoint}/{name}")
+
+    errors = newest(error_landing, ERROR_SCHEMA, "logged_at", "last_error")
+    loads = newest(fact_landing, FACT_SCHEMA, "ingested_at", "last_load")
+    return errors.join(loads, PAIR).where(F.col("last_error") >= F.col("last_load")).select(*PAIR)
 
 
 def stream_fetch_outcomes(spark: SparkSession, attempt_landing: str, row_landing: str,
                           checkpoint: str, state_path: str, files_per_batch: int = 1) -> DataFrame:
     """Each pair's download outcome, kept current as attempts and rows land in any order."""
-    attempts = StateTable(
-        spark, f"{state_path}/attempts", [*PAIR, "attempt"],
-        partial=lambda b: b.groupBy(*PAIR, "attempt").agg(
-            F.max("succeeded").alias("succeeded"), F.max("rows_returned").alias("rows_returned")
-        ),
-        merge=[F.max("succeeded").alias("succeeded"), F.max("rows_returned").alias("rows_returned")],
-    )
-    received = StateTable(
-        spark, f"{state_path}/rows", ["req_indicator_id", "req_area_id", "attempt"],
-        partial=lambda b: b.groupBy("req_indicator_id", "req_area_id", "attempt").agg(F.count(F.lit(1)).alias("n")),
-        merge=[F.sum("n").alias("n")],
-    )
-    run_to_end(read_landing(spark, attempt_landing, ATTEMPT_SCHEMA, files_per_batch), attempts.update,
-               f"{checkpoint}/attempts")
-    run_to_end(read_landing(spark, row_landing, FETCHED_SCHEMA, files_per_batch), received.update,
-               f"{checkpoint}/rows")
-    a = attempts.current()
-    r = received.current()
-    if r is None:
-        r = spark.createDataFrame([], "req_indicator_id bigint, req_area_id bigint, attempt int, n bigint")
-    counts = r.select(F.col("req_indicator_id").alias("indicator_id"), F.col("req_area_id").alias("area_id"),
-                      "attempt", "n")
-    out = loading.outcomes_from_counts(a, counts)
-    return out.select(
+    attempts = keep_groups(
+        read_landing(spark, attempt_landing, ATTEMPT_SCHEMA, files_per_batch), [*PAIR, "attempt"],
+        [F.max("succeeded").alias("succeeded"), F.max("rows_returned").alias("rows_returned")],
+        f"{state_path}/attempts", f"{checkpoint}/attempts")
+    received = read_landing(spark, row_landing, FETCHED_SCHEMA, files_per_batch).withColumnsRenamed(
+        {"indicator_id": "feed_id", "req_indicator_id": "indicator_id", "req_area_id": "area_id"})
+    counts = keep_groups(received, [*PAIR, "attempt"], [F.count(F.lit(1)).alias("n")], f"{state_path}/rows", f"{checkpoint}/rows")
+    return loading.outcomes_from_counts(attempts, counts).select(
         *PAIR, F.col("attempts").cast("long"), "succeeded", F.col("accepted_attempt").cast("long"),
         "rows_received", "rows_reported", "mismatch",
     )
