@@ -91,6 +91,18 @@ def log_failed_fetches(store: Store, attempts: DataFrame, run_ts) -> DataFrame:
     return store.errors().where(F.col("logged_at") == stamp).dropDuplicates(PAIR)
 
 
+def staged_work_list(store: Store, catalogue_feed: DataFrame, areas: DataFrame, availability: DataFrame, run_ts,
+                     limit: int = 0) -> DataFrame:
+    """The run's work list: planned and stored by the first call for ``run_ts``, and read back by later ones."""
+    path = store.staged(run_token(run_ts), "work_list")
+    if not store.exists(f"{path}/_SUCCESS"):
+        work = planning.target_pairs(catalogue_feed, areas, availability, store.manifest(), store.errors())
+        if limit:
+            work = planning.limit_whole_indicators(work, limit)
+        work.write.mode("overwrite").parquet(path)
+    return store.spark.read.parquet(path)
+
+
 def plan_run(
     store: Store, catalogue_feed: DataFrame, areas: DataFrame, availability: DataFrame,
     attempts: DataFrame, fetched: DataFrame, run_ts, limit: int = 0,
@@ -108,13 +120,7 @@ def plan_run(
         return store.spark.read.parquet(path)
 
     spark = store.spark
-    manifest = store.manifest()
-    work = planning.target_pairs(catalogue_feed, areas, availability, manifest, store.errors())
-    if limit:
-        work = planning.limit_whole_indicators(work, limit)
-    work.write.mode("overwrite").parquet(store.staged(token, "work_list"))
-    work = spark.read.parquet(store.staged(token, "work_list"))
-
+    work = staged_work_list(store, catalogue_feed, areas, availability, run_ts, limit)
     requested = work.select(F.col("indicator_id").alias("req_indicator_id"), F.col("area_id").alias("req_area_id"))
     wanted = fetched.join(requested, ["req_indicator_id", "req_area_id"], "left_semi")
     loading.prepare_batch(wanted, catalogue_feed, run_ts).write.mode("overwrite").parquet(
@@ -192,15 +198,13 @@ def live_refresh(
 
     ``fetch`` downloads one pair; whatever it raises is a failed attempt, and a
     pair whose second attempt fails too is logged.  Running it again with the
-    same ``run_ts`` finishes a stopped run without downloading anew.
+    same ``run_ts`` finishes a stopped run: it keeps the stored work list and
+    downloads only what was not stored yet.
     """
     store.define_tables()
     refresh_indicator_catalogue(store, catalogue_feed, run_ts)
     areas = refresh_area_catalogue(store, area_feed, run_ts)
-    manifest = store.manifest()
-    work = planning.target_pairs(catalogue_feed, areas, availability, manifest, store.errors())
-    if limit:
-        work = planning.limit_whole_indicators(work, limit)
+    work = staged_work_list(store, catalogue_feed, areas, availability, run_ts, limit)
     attempts, fetched = stage_downloads(store, work, fetch, run_ts)
     return _load_run(store, catalogue_feed, areas, availability, attempts, fetched, run_ts, limit)
 
