@@ -54,11 +54,8 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
     """How many SentencePiece ids each document has, and digests of the ids and of the text they decode to."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    coded = piece_codec.encode_documents(docs, vocabulary("piece_bpe_32k.model"))
-    return coded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    coded = piece_codec.encode_documents(docs, vocabulary("piece_bpe_32k.model"), digests_only=True)
+    return coded.drop("text")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -49,10 +50,10 @@ class WordTable:
             return [word[1:] for word in MARKED_WORD.findall(marked)]
         return text.split(" ")
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids that the model's own encoder gives for each text."""
-        return [ids for at in range(0, len(texts), TEXTS_AT_ONCE)
-                for ids in self._encode(texts[at:at + TEXTS_AT_ONCE])]
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            yield from self._encode(texts[at:at + TEXTS_AT_ONCE])
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [self.split(text) for text in texts]
@@ -65,26 +66,38 @@ class WordTable:
                 for text, words in zip(texts, split)]
 
 
-def encode_documents(docs: DataFrame, model_path: str, text_col: str = "text", add_eos: bool = True) -> DataFrame:
+def encode_documents(docs: DataFrame, model_path: str, text_col: str = "text", add_eos: bool = True,
+                     digests_only: bool = False) -> DataFrame:
     """Add ``ids`` (all token ids of the whole text) and ``decoded`` (the text the ids decode to).
 
     The model's own encoder gives the same ids.  Its words are looked up in a
     table of distinct words that each Python worker fills as it goes, so that
     neither the text nor its words are shuffled.  A null text counts as empty.
-    Columns of the input named ``ids`` or ``decoded`` are replaced.
+
+    With ``digests_only``, neither ids nor texts leave the Python workers.  The
+    added columns are then ``n_tokens``, ``ids_sha256`` (of the ids in decimal,
+    joined by spaces) and ``decoded_sha256`` (of the text in UTF-8).  Columns of
+    the input with the names of added ones are replaced.
     """
     spark = docs.sparkSession
     ship_package(spark)
     spark.sparkContext.addFile(model_path)
     name = model_path.rsplit("/", 1)[-1]
+    added = "n_tokens long, ids_sha256 string, decoded_sha256 string" if digests_only else "ids array<int>, decoded string"
+    names = [column.split()[0] for column in added.split(", ")]
+
+    def result(ids: list[int], text: str) -> tuple:
+        if digests_only:
+            return len(ids), sha256(" ".join(map(str, ids)).encode()).hexdigest(), sha256(text.encode()).hexdigest()
+        return np.array(ids, np.int32), text
 
-    @F.pandas_udf("ids array<int>, decoded string")
+    @F.pandas_udf(added)
     def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         table = worker_table(WordTable, SparkFiles.get(name))
         end = [table.model.eos_id()] if add_eos else []
         for texts in batches:
-            ids = [np.append(i, end).astype(np.int32) for i in table.encode([text or "" for text in texts])]
-            yield pd.DataFrame({"ids": ids, "decoded": [table.model.decode(i.tolist()) for i in ids]})
+            ids = (found.tolist() + end for found in table.encode([text or "" for text in texts]))
+            yield pd.DataFrame([result(i, table.model.decode(i)) for i in ids], columns=names)
 
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("ids", "decoded")]
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in names]
     return docs.select(*kept, coded(F.col(f"`{text_col}`")).alias("coded")).select(*kept, "coded.*")
