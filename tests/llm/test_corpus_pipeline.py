@@ -1,7 +1,7 @@
 import os
 
 import corpus_pipeline
-from odd_documents import odd_documents
+from odd_documents import empty_documents, odd_documents
 
 from tidemark.llm.staging import staged
 
@@ -18,3 +18,8 @@ def test_whole_run(spark):
     packed = corpus_pipeline.run(spark, folder).collect()
     n = spark.read.parquet(f"{folder}/documents.parquet").count()
     assert 0.5 * n < len({r.doc_id for r in packed}) <= n
+
+
+def test_every_stage_takes_an_empty_table(spark):
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, empty_documents(spark), "").count() == 0, name
