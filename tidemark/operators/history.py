@@ -17,13 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.ordering import with_position, with_running_sum
-from tidemark.schemas import FACT_COLUMNS, PAIR
+from tidemark.schemas import FACT_COLUMNS, MANIFEST_KEYS, PAIR
 
 # Load times carry no zone; differences are taken from this wall-clock origin.
 EPOCH = "1970-01-01 00:00:00"
 
-MANIFEST_KEYS = ["indicator_id", "area_id", "area_type", "date_updated_local", "ingested_at"]
-
 
 def keys_present(df: DataFrame) -> DataFrame:
     """Rows whose indicator and area type are both known."""

@@ -11,6 +11,9 @@ from pyspark.sql import types as T
 # A pair identifies one download: an indicator published for one area *type*.
 PAIR = ["indicator_id", "area_id"]
 
+# What tells one load's rows from another's: the columns of the load manifest.
+MANIFEST_KEYS = ["indicator_id", "area_id", "area_type", "date_updated_local", "ingested_at"]
+
 # The nation-level area type and the nation's area code.  Downloads of every
 # area type carry the national comparator rows; only the nation's own area
 # type keeps them.

@@ -51,6 +51,7 @@ from tidemark.schemas import (
     FACT_COLUMNS,
     FACT_SCHEMA,
     INDICATOR_META_SCHEMA,
+    MANIFEST_KEYS,
 )
 from tidemark.sources.definitions import OBJECTS
 from tidemark.sources.tables import conform
@@ -73,7 +74,6 @@ def _with_run(schema: T.StructType) -> T.StructType:
 
 SCHEMAS = {"indicator_data": FACT_SCHEMA, "ingestion_errors": ERROR_SCHEMA, "quarantined_data": FACT_SCHEMA}
 LOAD_TIMES = {"indicator_data": "ingested_at", "ingestion_errors": "logged_at", "quarantined_data": "ingested_at"}
-MANIFEST_KEYS = ["indicator_id", "area_id", "area_type", "date_updated_local", "ingested_at"]
 MANIFEST_SCHEMA = T.StructType([*(FACT_SCHEMA[c] for c in MANIFEST_KEYS), T.StructField("n_rows", T.LongType()),
                                 T.StructField(RUN_COLUMN, T.StringType())])
 
