@@ -41,3 +41,26 @@ def test_odd_vectors_and_ties(spark):
         assert found[query] == [(i, 1.0) for i in range(21) if i != query][:20]
     assert [i for i, _ in found[100]][:4] == [0, 1, 2, 3]
     assert nearest_vectors(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
+
+
+def test_recall_with_uneven_lengths():
+    vectors = np.random.default_rng(3).normal(size=(2500, 96))
+    graph = nearest.Graph(vectors, beam=48)
+    queries = np.arange(0, 2500, 10)
+
+    def recall():
+        hits = 0
+        for query, nodes in zip(queries, graph.search(vectors[queries])):
+            hits += len(set(np.argsort(-vectors @ vectors[query])[:21]) & set(nodes))
+        return hits / (21 * len(queries))
+
+    assert recall() < 0.8
+    graph.improve(21)
+    assert recall() >= 0.9
+
+
+def test_few_or_equal_vectors_need_no_improvement():
+    for vectors in (np.ones((1, 3)), np.eye(5), np.ones((40, 2))):
+        graph = nearest.Graph(vectors)
+        graph.improve(21)
+        assert all(len(nodes) == len(vectors) for nodes in graph.search(vectors))

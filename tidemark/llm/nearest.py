@@ -6,6 +6,10 @@ neighbour is kept only if no kept one is much closer to it than the new vector
 is; this leaves links in all directions, so that a search from one entry point
 gets near any target in a few steps.  A query searches the graph of every
 shard with a beam, and its best finds are merged.
+
+Each graph is tested with a sample of its own vectors against a full
+comparison.  If it finds too few of their neighbours, as with vectors of very
+uneven length, it gets more links and then a wider beam until it finds them.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from tidemark.session import ship_package
 
 #: Vectors of a shard, about; searches that go on side by side.
 SHARD_SIZE, SEARCHES_AT_ONCE = 10_000, 256
+#: Vectors of a shard that test its graph, and the part of their neighbours that it has to find.
+TESTED, RECALL = 200, 0.95
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -31,7 +37,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, id_col: s
 
     ``is_query`` says which rows of ``vectors`` are queries.  The score is the
     inner product in double precision; ties go to the smaller id.  The search
-    is approximate: a wider ``beam`` finds more of the true neighbours.
+    is approximate: a wider ``beam`` finds more of the true neighbours.  It is
+    widened by itself in shards where it finds less than ``RECALL`` of them.
 
     Rows without an id, and vectors that are null, zero, or hold a null or a
     non-finite number take no part.  Of several rows with one id, the smallest
@@ -75,6 +82,7 @@ def _search_shards(batches: Iterable[pd.DataFrame], k: int, beam: int) -> Iterat
                 if graph is None:
                     nodes = pd.concat(parts)
                     graph = Graph(np.stack(nodes["vector"].to_numpy()), beam=beam)
+                    graph.improve(k + 1)
                     ids = nodes["ids"].to_numpy()
                 yield _best(graph, ids, np.concatenate(rows["ids"].to_numpy()), np.stack(rows["vector"].to_numpy()), k)
 
@@ -110,9 +118,47 @@ class Graph:
         at = 1
         while at < len(order):  # each batch searches the graph of those before it
             new = order[at:at + min(at, SEARCHES_AT_ONCE)]
-            self._link(new, self._walk(self.points[new]))
+            self._link(new, self._walk(self.points[new]), self.links, self.points)
             at += len(new)
 
+    def improve(self, k: int) -> None:
+        """Add links, then widen the beam, until a sample of nodes finds enough of its ``k`` largest products.
+
+        A beam as wide as the graph meets every node that can be reached.
+        """
+        sample = self.vectors[np.linspace(0, len(self.vectors) - 1, min(TESTED, len(self.vectors))).astype(int)]
+        k = min(k, len(self.vectors))
+        least = np.array([np.partition(self.vectors @ v, -k)[-k] for v in sample])
+        linked = False
+        while self.beam < len(self.vectors) and self._recall(sample, least, k) < RECALL:
+            if linked:
+                self.beam = min(2 * self.beam, len(self.vectors))
+            else:
+                self._link_as_queries()
+                linked = True
+
+    def _recall(self, sample: np.ndarray, least: np.ndarray, k: int) -> float:
+        """The part of the products from ``least`` up that the search finds; rounding may not hide any."""
+        margin = 1e-9 * self.square
+        found = [min(k, np.count_nonzero(self.vectors[nodes] @ v >= low - margin))
+                 for v, low, nodes in zip(sample, least, self.search(sample))]
+        return sum(found) / (k * len(sample))
+
+    def _link_as_queries(self) -> None:
+        """Link each node also to those that a query equal to it looks for.
+
+        A query has no length in the added dimension.  Where lengths are
+        uneven, it so looks from another place than the node of its vector.
+        """
+        lengths = np.sqrt((self.vectors ** 2).sum(1))
+        views = np.column_stack([self.vectors * (np.sqrt(self.square) / lengths)[:, None], np.zeros(len(lengths))])
+        views = views.astype(np.float32)
+        more = np.full((len(views), self.degree), -1, np.int64)
+        self.links = np.concatenate([self.links, more], axis=1)
+        for at in range(0, len(views), SEARCHES_AT_ONCE):
+            nodes = np.arange(at, min(at + SEARCHES_AT_ONCE, len(views)))
+            self._link(nodes, self._walk(views[nodes]), self.links[:, self.degree:], views)
+
     def search(self, queries: np.ndarray) -> Iterator[np.ndarray]:
         """For each query the nodes in its beam."""
         points = np.column_stack([queries, np.zeros(len(queries))]).astype(np.float32)
@@ -156,11 +202,11 @@ class Graph:
             active = active[~followed[active].all(axis=1)]
         return nodes
 
-    def _link(self, new: np.ndarray, near: np.ndarray) -> None:
-        """Give new nodes their neighbours among those they are near to, and these a link back."""
-        self.links[new] = self._prune(new, near)
+    def _link(self, new: np.ndarray, near: np.ndarray, links: np.ndarray, places: np.ndarray) -> None:
+        """Give new nodes their neighbours among those near to their ``places``, and these a link back."""
+        links[new] = self._prune(new, near, places)
         source = np.repeat(new, self.degree)
-        target = self.links[new].ravel()
+        target = links[new].ravel()
         source, target = source[target >= 0], target[target >= 0]
         order = np.argsort(target, kind="stable")
         source, target = source[order], target[order]
@@ -169,19 +215,19 @@ class Graph:
         back[np.repeat(np.arange(len(nodes)), count), np.arange(len(target)) - np.repeat(first, count)] = source
         for at in range(0, len(nodes), SEARCHES_AT_ONCE):
             own = nodes[at:at + SEARCHES_AT_ONCE]
-            near = np.concatenate([self.links[own], back[at:at + SEARCHES_AT_ONCE]], axis=1)
+            near = np.concatenate([links[own], back[at:at + SEARCHES_AT_ONCE]], axis=1)
             near.sort(axis=1)
             near = near[:, ::-1]
             full = near[:, self.degree:self.degree + 1].max(axis=1, initial=-1) >= 0
-            self.links[own] = near[:, :self.degree]
+            links[own] = near[:, :self.degree]
             if full.any():  # only then do some have to go
-                self.links[own[full]] = self._prune(own[full], near[full])
+                links[own[full]] = self._prune(own[full], near[full], places)
 
-    def _prune(self, nodes: np.ndarray, near: np.ndarray) -> np.ndarray:
-        """Of the candidates ``near`` each node, a few that are near to it but not to each other."""
+    def _prune(self, nodes: np.ndarray, near: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Of the candidates ``near`` each node's place, a few that are near to it but not to each other."""
         row = np.arange(len(nodes))
-        distance = self._distance(np.einsum("ijk,ik->ij", self.points[near], self.points[nodes]))
-        distance[near < 0] = np.inf
+        distance = self._distance(np.einsum("ijk,ik->ij", self.points[near], places[nodes]))
+        distance[(near < 0) | (near == nodes[:, None])] = np.inf
         order = np.argsort(distance, axis=1, kind="stable")[:, :self.beam]
         near, distance = near[row[:, None], order], distance[row[:, None], order]
         points = self.points[near]
