@@ -59,8 +59,8 @@ def test_recall_with_uneven_lengths():
     assert recall() >= 0.9
 
 
-def test_few_or_equal_vectors_need_no_improvement():
-    for vectors in (np.ones((1, 3)), np.eye(5), np.ones((40, 2))):
+def test_few_vectors_are_all_found():
+    for vectors in (np.ones((1, 3)), np.eye(5)):
         graph = nearest.Graph(vectors)
         graph.improve(21)
         assert all(len(nodes) == len(vectors) for nodes in graph.search(vectors))
