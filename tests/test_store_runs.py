@@ -81,6 +81,19 @@ def test_failed_pairs_get_one_error_row(refreshed):
     assert sorted((r.indicator_id, r.area_id) for r in logged) == sorted(failed)
 
 
+def test_returning_pairs_are_the_next_work_list(spark, refreshed):
+    store, outcomes = refreshed
+    feeds = _feeds(spark, data_dir(SCALE))
+    rows = refresh.returning_pairs(store, feeds["catalogue_feed"], feeds["availability"], RUN_TS).collect()
+    manifest = history.load_manifest(store.facts())
+    work = planning.target_pairs(feeds["catalogue_feed"], feeds["area_feed"], feeds["availability"], manifest, store.errors())
+    assert sorted((r.indicator_id, r.area_id) for r in rows) == sorted((r.indicator_id, r.area_id) for r in work.collect())
+    status = {(r.indicator_id, r.area_id): r.status for r in outcomes}
+    assert all(r.last_status == status.get((r.indicator_id, r.area_id)) for r in rows)
+    assert all(r.by_update or r.by_mismatch or r.by_error for r in rows)
+    assert not any(r.by_error for r in rows if r.last_status == "loaded")
+
+
 def test_rerun_with_same_time_changes_nothing(spark, refreshed):
     store, outcomes = refreshed
     before = (store.facts().count(), store.errors().count())

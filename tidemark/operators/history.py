@@ -211,10 +211,11 @@ def redundant_reloads(manifest: DataFrame) -> DataFrame:
     )
 
 
-def load_runs(manifest: DataFrame, gap_hours: float = 6) -> DataFrame:
-    """Group loads into refresh runs separated by gaps of more than ``gap_hours``.
+def _with_run(manifest: DataFrame, gap_hours: float) -> DataFrame:
+    """Each pair's loads with the number of their refresh run, ``_run``.
 
-    Load times are bucketed into slots one gap wide.  Two times in one slot
+    Runs are separated by gaps of more than ``gap_hours``; rows without a load
+    time belong to none.  Load times are bucketed into slots one gap wide.  Two times in one slot
     are less than a gap apart, so only a slot's first time can start a run,
     and it does unless the slot just before it holds a time at most a gap
     earlier (any older slot is more than a gap away).  That test is a join of
@@ -234,8 +235,13 @@ def load_runs(manifest: DataFrame, gap_hours: float = 6) -> DataFrame:
     )
     numbered = with_running_sum(flagged, [F.col("_slot").asc()], "_start", "_runs_before")
     run_of_slot = numbered.select("_slot", (F.col("_runs_before") + F.col("_start")).alias("_run"))
+    return loads.join(run_of_slot, "_slot").drop("_slot", "_us")
+
+
+def load_runs(manifest: DataFrame, gap_hours: float = 6) -> DataFrame:
+    """Refresh runs, separated by gaps of more than ``gap_hours``, with their loads, indicators and rows."""
     return (
-        loads.join(run_of_slot, "_slot")
+        _with_run(manifest, gap_hours)
         .groupBy("_run")
         .agg(
             F.min("ingested_at").alias("run_start"),
@@ -248,6 +254,31 @@ def load_runs(manifest: DataFrame, gap_hours: float = 6) -> DataFrame:
     )
 
 
+def stored_run_summary(manifest: DataFrame, gap_hours: float = 6) -> DataFrame:
+    """One line per refresh run: its times, the pairs it loaded, those loaded for the first time, and its rows.
+
+    A pair loaded twice in a run counts once; a missing key is a value like
+    any other.  The window runs over a pair's runs, never over its fact rows.
+    """
+    from pyspark.sql import Window
+
+    pairs = _with_run(manifest, gap_hours).groupBy(*PAIR, "_run").agg(
+        F.min("ingested_at").alias("_from"), F.max("ingested_at").alias("_to"), F.sum("n_rows").alias("n_rows"))
+    first_run = F.min("_run").over(Window.partitionBy(*PAIR))
+    return (
+        pairs.withColumn("_first", F.col("_run") == first_run)
+        .groupBy("_run")
+        .agg(
+            F.min("_from").alias("run_start"),
+            F.max("_to").alias("run_end"),
+            F.count(F.lit(1)).alias("pairs_loaded"),
+            F.count_if("_first").alias("pairs_first_loaded"),
+            F.sum("n_rows").alias("rows_appended"),
+        )
+        .drop("_run")
+    )
+
+
 def pair_row_skew(manifest: DataFrame) -> DataFrame:
     """How fact rows spread over indicators: rows, share, pairs, loads and rank.
 

@@ -95,6 +95,42 @@ def area_rankings(current: DataFrame, national_code: str = NATIONAL_AREA_CODE) -
     )
 
 
+def category_inequality(current: DataFrame) -> DataFrame:
+    """How far apart a place's population groups are on each indicator, such as the most and least deprived.
+
+    Compares the categories of one category type.  One with several distinct
+    values is left out, and a row needs two categories that remain.  Of
+    categories with the same value, the first in code-point order is named.
+    """
+    group = ["indicator_id", "area_id", "area_code", "sex", "age", "category_type", "time_period"]
+    # One shuffle by group serves both the per-category aggregate and the comparison.
+    categories = (
+        current.where(F.col("category_type").isNotNull() & F.col("category").isNotNull()
+                      & F.col("value").isNotNull() & ~F.isnan("value"))
+        .repartition(*group)
+        .groupBy(*group, "category")
+        .agg(F.min("value").alias("value"), F.max("value").alias("_other"))
+        .where(F.col("value") == F.col("_other"))
+    )
+    high, low = F.col("_high"), F.col("_low")
+    return (
+        categories.groupBy(*group)
+        .agg(
+            F.count(F.lit(1)).alias("n_categories"),
+            F.min(F.struct((-F.col("value")).alias("minus"), "category")).alias("_high"),
+            F.min(F.struct("value", "category")).alias("_low"),
+        )
+        .where(F.col("n_categories") >= 2)
+        .select(
+            *group, "n_categories",
+            high["category"].alias("highest_category"), (-high["minus"]).alias("highest_value"),
+            low["category"].alias("lowest_category"), low["value"].alias("lowest_value"),
+            (-high["minus"] - low["value"]).alias("difference"),
+            F.when(low["value"] != 0, -high["minus"] / low["value"]).alias("ratio"),
+        )
+    )
+
+
 def comparison_rollup(current: DataFrame) -> DataFrame:
     """Current rows counted by comparison-with-England category at three levels."""
     rows = current.select("indicator_id", "area_id",

@@ -153,6 +153,11 @@ def load_runs(spark: SparkSession, folder: str, gap_hours: float = 6) -> DataFra
     return history.load_runs(_manifest(spark, folder), gap_hours)
 
 
+def stored_run_summary(spark: SparkSession, folder: str, gap_hours: float = 6) -> DataFrame:
+    """Every stored refresh run in one line: when it ran, the pairs it loaded and the rows it appended."""
+    return history.stored_run_summary(_manifest(spark, folder), gap_hours)
+
+
 def pair_load_size_drift(spark: SparkSession, folder: str, shrink_ratio: float = 0.5) -> DataFrame:
     """Each pair's loads beside the previous load's row count, flagging loads that shrank."""
     return history.load_size_drift(_manifest(spark, folder), shrink_ratio)

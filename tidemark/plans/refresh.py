@@ -209,6 +209,21 @@ def live_refresh(
     return _load_run(store, catalogue_feed, areas, availability, attempts, fetched, run_ts, limit)
 
 
+def returning_pairs(store: Store, catalogue_feed: DataFrame, availability: DataFrame, run_ts) -> DataFrame:
+    """The pairs that the run after ``run_ts`` would download, why, and their status in that run.
+
+    ``last_status`` is null for a pair that was not on the run's work list.
+    Pairs that come back although they were loaded point to missing
+    publication dates, or to older loads with an outdated label.
+    """
+    planned = planning.target_pairs_by_reason(
+        catalogue_feed, store.area_meta(), availability, store.manifest(), store.errors())
+    done = store.spark.read.parquet(store.staged(run_token(run_ts), "outcomes")).select(
+        *[F.col(c).alias(f"_done_{c}") for c in PAIR], F.col("status").alias("last_status"))
+    return planned.join(done, [planned[c].eqNullSafe(done[f"_done_{c}"]) for c in PAIR], "left").select(
+        *PAIR, "by_update", "by_mismatch", "by_error", "last_status")
+
+
 def run_written(store: Store, run_ts) -> DataFrame:
     """Per requested pair, the fact rows and error rows stamped with ``run_ts``."""
     facts = store.written_pairs("indicator_data", run_ts).withColumnRenamed("n_rows", "fact_rows")

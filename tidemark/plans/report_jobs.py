@@ -33,6 +33,11 @@ def area_rankings(spark: SparkSession, folder: str) -> DataFrame:
     return reporting.area_rankings(_current(spark, folder))
 
 
+def category_inequality(spark: SparkSession, folder: str) -> DataFrame:
+    """The highest and lowest population group of each place, indicator and period."""
+    return reporting.category_inequality(_current(spark, folder))
+
+
 def comparison_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Current rows by comparison-with-England category at three levels."""
     return reporting.comparison_rollup(_current(spark, folder))
