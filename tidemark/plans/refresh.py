@@ -193,19 +193,21 @@ def _load_run(
 def live_refresh(
     store: Store, catalogue_feed: DataFrame, area_feed: DataFrame, availability: DataFrame,
     fetch: Callable[[int, int], pd.DataFrame], run_ts, limit: int = 0,
+    progress: Callable[[int, int], None] | None = None,
 ) -> DataFrame:
     """Plan, download and load in one call, and report each planned pair's outcome.
 
     ``fetch`` downloads one pair; whatever it raises is a failed attempt, and a
     pair whose second attempt fails too is logged.  Running it again with the
     same ``run_ts`` finishes a stopped run: it keeps the stored work list and
-    downloads only what was not stored yet.
+    downloads only what was not stored yet.  ``progress`` is told of each stored
+    part of the download (see ``stage_downloads``).
     """
     store.define_tables()
     refresh_indicator_catalogue(store, catalogue_feed, run_ts)
     areas = refresh_area_catalogue(store, area_feed, run_ts)
     work = staged_work_list(store, catalogue_feed, areas, availability, run_ts, limit)
-    attempts, fetched = stage_downloads(store, work, fetch, run_ts)
+    attempts, fetched = stage_downloads(store, work, fetch, run_ts, progress=progress)
     return _load_run(store, catalogue_feed, areas, availability, attempts, fetched, run_ts, limit)
 
 
