@@ -201,3 +201,28 @@ def test_replacing_tables_empties_all(spark, scratch):
     assert store.define_tables(replace=True) == ["indicator_data", "ingestion_error_log", "metadata_indicator", "metadata_area"]
     assert store.area_meta().count() == store.indicator_meta().count() == 0
     assert store.errors().count() == store.facts().count() == 0
+
+
+def test_missing_area_types_are_filled_where_the_label_tells_them(spark, scratch):
+    store = Store(spark, scratch)
+    store.define_tables()
+    rows = [(1, 7, "Ward"), (1, None, "Ward"), (None, None, "Ward"), (1, None, "Region"), (2, 8, "Zone"), (2, 9, "Zone"), (2, None, "Zone"), (2, None, None)]
+    facts = spark.createDataFrame([(*r, RUN_TS) for r in rows], "indicator_id long, area_id long, area_type string, ingested_at string")
+    store.append_run("indicator_data", tables.conform(facts, FACT_SCHEMA), "seed")
+    areas = tables.conform(spark.createDataFrame([(5, "Region")], "area_id long, short string"), AREA_META_SCHEMA)
+    refresh.backfill_area_id(store, areas)
+    found = [(r.indicator_id, r.area_id, r.area_type) for r in store.facts().collect()]
+    assert sorted(found, key=str) == sorted(
+        [(1, 7, "Ward"), (1, 7, "Ward"), (None, 7, "Ward"), (1, 5, "Region"), (2, 8, "Zone"), (2, 9, "Zone"), (2, None, "Zone"), (2, None, None)], key=str)
+    assert sum(r.n_rows for r in store.manifest().where("area_id is null").collect()) == 2
+
+
+def test_retention_keeps_rows_without_a_key(spark, scratch):
+    store = Store(spark, scratch)
+    store.define_tables()
+    days = [f"2026-01-0{d} 00:00:00" for d in (1, 2, 3)]
+    store.append_run("indicator_data", facts_of(spark, *[(1, 2, d) for d in days + days], *[(1, None, d) for d in days]), "seed")
+    report = refresh.retain_recent_loads(store, 2).collect()
+    assert {(r.area_id, r.kept_rows, r.dropped_rows, r.kept_loads) for r in report} == {(2, 4, 2, 2), (None, 3, 0, 3)}
+    assert sorted((str(r.area_id), r.ingested_at.day) for r in store.facts().collect()) == sorted(
+        [("2", d) for d in (2, 2, 3, 3)] + [("None", d) for d in (1, 2, 3)])

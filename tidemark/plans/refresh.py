@@ -295,31 +295,27 @@ def retain_recent_loads(store: Store, k: int) -> DataFrame:
     """Rewrite the fact history keeping each pair's ``k`` most recent loads.
 
     Rows with a null key are all kept.  The report counts kept and dropped
-    rows per pair; readers move to the rewritten history when it commits.
+    rows per pair, from the manifest alone; readers move to the rewritten
+    history when it commits.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
     from pyspark.sql import Window
 
-    facts = store.facts()
-    loads = history.pair_loads(store.manifest()).select(*PAIR, "ingested_at")
-    ranked = loads.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy(*PAIR).orderBy(F.col("ingested_at").desc()))
-    )
-    keep = ranked.where(F.col("_rank") <= k).select(*PAIR, "ingested_at")
-    null_key = F.col("indicator_id").isNull() | F.col("area_id").isNull()
-    tagged = facts.join(keep.withColumn("_keep", F.lit(True)), [*PAIR, "ingested_at"], "left").withColumn(
-        "_keep", null_key | F.col("_keep").isNotNull()
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    report = tagged.groupBy(*PAIR).agg(
-        F.count(F.when(F.col("_keep"), 1)).alias("kept_rows"),
-        F.count(F.when(~F.col("_keep"), 1)).alias("dropped_rows"),
-        F.count_distinct(F.when(F.col("_keep"), F.col("ingested_at"))).alias("kept_loads"),
+    manifest = store.manifest()
+    newest_first = Window.partitionBy(*PAIR).orderBy(F.col("ingested_at").desc())
+    surplus = history.pair_loads(manifest).select(
+        *PAIR, "ingested_at", F.row_number().over(newest_first).alias("_rank")
+    ).where(F.col("_rank") > k).drop("_rank")
+    kept = F.col("_surplus").isNull()
+    report = manifest.join(surplus.withColumn("_surplus", F.lit(True)), [*PAIR, "ingested_at"], "left").groupBy(*PAIR).agg(
+        F.sum(F.when(kept, F.col("n_rows")).otherwise(0)).alias("kept_rows"),
+        F.sum(F.when(kept, 0).otherwise(F.col("n_rows"))).alias("dropped_rows"),
+        F.count_distinct(F.when(kept, F.col("ingested_at"))).alias("kept_loads"),
     )
     report_path = store.path("_upkeep", "retain_recent_loads", f"gen={store._next_generation("indicator_data")}")
     report.write.mode("overwrite").parquet(report_path)
-    store.rewrite({"indicator_data": tagged.where("_keep").select(*FACT_COLUMNS)})
-    tagged.unpersist()
+    store.rewrite({"indicator_data": store.facts().join(surplus, [*PAIR, "ingested_at"], "left_anti").select(*FACT_COLUMNS)})
     return store.spark.read.parquet(report_path)
 
 
@@ -370,14 +366,12 @@ def backfill_area_id(store: Store, areas: DataFrame) -> DataFrame:
         "indicator_id", "ingested_at", "area_type", "inferred_area_id"
     )
     keys = ["indicator_id", "ingested_at", "area_type"]
-    cond = [facts[c].eqNullSafe(fill[c]) for c in keys]
-    repaired = facts.join(fill, cond, "left").select(
-        *[
-            F.when(facts["area_id"].isNull(), fill["inferred_area_id"]).otherwise(facts["area_id"]).alias(c)
-            if c == "area_id" else facts[c]
-            for c in FACT_COLUMNS
-        ]
-    )
+    # Only the rows without an id take part in the join; the others are copied as they are.
+    missing = facts.where(F.col("area_id").isNull())
+    cond = [missing[c].eqNullSafe(fill[c]) for c in keys]
+    filled = missing.join(fill, cond, "left").select(
+        *[fill["inferred_area_id"].alias(c) if c == "area_id" else missing[c] for c in FACT_COLUMNS])
+    repaired = facts.where(F.col("area_id").isNotNull()).select(*FACT_COLUMNS).unionByName(filled)
     store.rewrite({"indicator_data": repaired})
     return report
 
