@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import itertools
+import random
 
 import pandas as pd
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from compare import data_dir
 from tidemark.operators import history, models, similarity
@@ -52,6 +54,29 @@ def test_similar_pairs_ignore_case_order_and_repeats(spark):
     assert sorted((r.id_a, r.id_b, r.similarity) for r in rows) == [(1, 2, 1.0), (5, 6, 1.0)]
 
 
+def _common_word_catalogue(spark, n: int):
+    """Made-up definitions of 1 to 50 of the same 80 words, every third one a near copy of the one before."""
+    draw, rows = random.Random(4), []
+    for i in range(n):
+        words = rows[-1][1].split()[draw.randrange(3):] if i % 3 == 2 else draw.choices(range(80), k=draw.randint(1, 70))
+        rows.append((i, " ".join(map(str, words))))
+    return spark.createDataFrame(rows, "indicator_id bigint, definition string")
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+def test_similar_pairs_without_rare_words_match_brute_force(spark, threshold):
+    catalogue = _common_word_catalogue(spark, 400)
+    want = _brute_force_pairs(catalogue.toPandas(), threshold)
+    got = similarity.similar_pairs(catalogue, threshold).collect()
+    assert want and {(r.id_a, r.id_b): r.similarity for r in got} == pytest.approx(want) and len(got) == len(want)
+
+
+def test_common_words_make_few_candidates(spark):
+    words = similarity.definition_words(_common_word_catalogue(spark, 1500))
+    sets = words.groupBy(F.col("indicator_id").alias("set_id")).agg(F.collect_list("word").alias("words"))
+    assert similarity._candidates(sets, 0.8).count() < 2 * 1500  # of over a million pairs
+
+
 def test_failure_risk_is_bounded_and_cross_fitted(spark):
     folder = data_dir("sf0.1")
     manifest = history.materialize(history.load_manifest(tables.facts(spark, folder)))
