@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime
 
+import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from tidemark.operators import catalogue, history, models, reporting
 from tidemark.schemas import CATALOGUE_FEED_SCHEMA, FACT_SCHEMA
@@ -97,6 +99,26 @@ def test_topics_hold_indicators_with_common_words(spark):
     assert len({r.topic for r in rows}) == 2
 
 
+@pytest.mark.parametrize("n_words, width", [(50, 50), (20_000, models.CENTRE_WIDTH)])
+def test_topics_are_trained_on_narrow_vectors_at_the_same_distances(spark, n_words, width):
+    draw = np.random.default_rng(2)
+    used = np.sort(draw.choice(models.WORD_PLACES, n_words, replace=False))
+    texts = [Vectors.sparse(models.WORD_PLACES, np.sort(draw.choice(used, 40, replace=False)), draw.random(40)) for _ in range(20)]
+    rows = models._narrow(spark.createDataFrame([(v,) for v in texts], ["weights"]), used, seed=5).collect()
+    assert {r.features.size for r in rows} == {width}
+    for a, b in zip(rows, rows[1:]):
+        assert a.features.squared_distance(b.features) == pytest.approx(a.weights.squared_distance(b.weights), rel=0.15)
+
+
+def test_topics_of_many_different_words(spark):
+    def text(subject, i):  # made up: 1,500 words of the subject, and 150 that no other text has
+        return " ".join([f"{subject}{n}" for n in range(1500)] + [f"only{subject}{i}x{n}" for n in range(150)])
+    feed = catalogue_of(spark, *[(100 * s + i, None, text("abc"[s], i), None) for s in range(2) for i in range(20)])
+    rows = models.indicator_topic_groups(feed, k=2).collect()
+    assert {(r.indicator_id < 100, r.topic_size) for r in rows} == {(True, 20), (False, 20)} and len(rows) == 40
+    assert len({r.topic for r in rows}) == 2
+
+
 def test_topics_of_empty_texts_and_catalogues(spark):
     rows = models.indicator_topic_groups(catalogue_of(spark, (1, None, None, None), (2, "Dental", "", None))).collect()
     assert {r.indicator_id for r in rows} == {1, 2}
